@@ -115,33 +115,35 @@ def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column],
         "_capdiff": F.exists(tok, _is_caps) & ~F.forall(tok, _is_caps),
     })
     low, cap_diff = F.col("_low"), F.col("_capdiff")
-    negators = _lit_array(NEGATORS)
-    ups = _lit_array(BOOSTERS_UP)
-    downs = _lit_array(BOOSTERS_DOWN)
-    staged = staged.withColumn("_but", F.array_position(low, F.lit("but")) - 1)
+    # Per-token features, computed once per token: lexicon valence (null if none), booster
+    # shift, negation and capitals. Word lists use IN, which Spark evaluates with a hash set.
+    staged = staged.withColumns({
+        "_lex": F.transform(low, lambda w, i: lookup(i, w)),
+        "_shift": F.transform(low, lambda w: F.when(w.isin(*BOOSTERS_UP), B_INCR).when(
+            w.isin(*BOOSTERS_DOWN), B_DECR).otherwise(0.0)),
+        "_negw": F.transform(low, lambda w: w.isin(*NEGATORS) | w.endswith("n't")),
+        "_caps": F.transform(tok, _is_caps),
+        "_but": F.array_position(low, F.lit("but")) - 1,
+    })
+    lex, shift_w, neg_w, caps = F.col("_lex"), F.col("_shift"), F.col("_negw"), F.col("_caps")
     but_at = F.col("_but")
 
     def valence(i: Column) -> Column:
-        word = F.get(low, i)
-        base = lookup(i, word)
-        cap = F.when(_is_caps(F.get(tok, i)) & cap_diff,
+        base = F.get(lex, i)
+        cap = F.when(F.get(caps, i) & cap_diff,
                      F.when(base > 0, C_INCR).when(base < 0, -C_INCR).otherwise(0.0)
                      ).otherwise(0.0)
 
         def look_back(v: Column, j: Column) -> Column:
             k = i - j
-            prev_low = F.get(low, k)
-            prev_tok = F.get(tok, k)
-            usable = (k >= 0) & lookup(k, prev_low).isNull()
+            usable = (k >= 0) & F.get(lex, k).isNull()
             scale = F.when(j == 1, 1.0).when(j == 2, 0.95).otherwise(0.9)
-            raw = F.when(F.array_contains(ups, prev_low), B_INCR).when(
-                F.array_contains(downs, prev_low), B_DECR).otherwise(0.0)
+            raw = F.get(shift_w, k)
             shift = F.when(v < 0, -raw).otherwise(raw) + F.when(
-                (raw != 0) & _is_caps(prev_tok) & cap_diff,
+                (raw != 0) & F.get(caps, k) & cap_diff,
                 F.when(v > 0, C_INCR).otherwise(-C_INCR)).otherwise(0.0)
             shifted = v + shift * scale
-            negated = F.array_contains(negators, prev_low) | prev_low.endswith("n't")
-            return F.when(usable, F.when(negated, shifted * N_SCALAR).otherwise(shifted)
+            return F.when(usable, F.when(F.get(neg_w, k), shifted * N_SCALAR).otherwise(shifted)
                           ).otherwise(v)
 
         v = F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base + cap, look_back)
@@ -185,7 +187,7 @@ def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column],
         F.when(has, F.round(F.abs(padj / safe), 3)).otherwise(zero).alias("pos"),
         F.when(has, compound).otherwise(zero).alias("compound"),
     )
-    helpers = ["_tok", "_low", "_capdiff", "_but", "_vals", "_raw", "_punct", "_psum", "_nsum",
+    helpers = ["_tok", "_low", "_capdiff", "_lex", "_shift", "_negw", "_caps", "_but", "_vals", "_raw", "_punct", "_psum", "_nsum",
                "_neu", "_s", "_padj", "_nadj", "_total"]
     return staged.withColumn(out_col, result).drop(*helpers)
 

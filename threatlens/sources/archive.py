@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 KEY = ["channel", "message_id"]
 ARCHIVE_COLUMNS = ["channel", "channel_id", "channel_title", "message_id", "sender_id", "ts",
@@ -18,12 +19,13 @@ ARCHIVE_COLUMNS = ["channel", "channel_id", "channel_title", "message_id", "send
 def current_messages(archive: DataFrame) -> DataFrame:
     """The row with the greatest ``fetched_at`` per ``(channel, message_id)``.
 
-    One aggregation keyed by message: partial aggregation runs before the shuffle, and the key is
-    per message, so a busy channel spreads over all partitions.
+    One shuffle keyed by message (so a busy channel spreads over all partitions) and a
+    first-row-per-key window, which Spark runs as a group limit of one row on each side of the
+    shuffle. Rows equal in key and ``fetched_at`` are copies, so any of them may be kept.
     """
-    others = [c for c in archive.columns if c not in KEY]
-    latest = F.max_by(F.struct(*others), F.col("fetched_at")).alias("_row")
-    return archive.groupBy(*KEY).agg(latest).select(*KEY, "_row.*").select(*archive.columns)
+    w = Window.partitionBy(*KEY).orderBy(F.col("fetched_at").desc())
+    return (archive.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+            .drop("_rn"))
 
 
 def _version_state(archive: DataFrame) -> DataFrame:
