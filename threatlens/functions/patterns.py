@@ -41,7 +41,7 @@ MENTION_TELEGRAM_ME = r"telegram\.me/(" + HANDLE + r")"
 
 # Text normalisation for clustering.
 URLISH = r"(?:http|www)[^" + SPACE_CHARS + r"]++"
-NONWORD = r"[^\p{L}\p{N}_" + SPACE_CHARS + r"]"
+NONWORD = r"[^\p{L}\p{N}_" + SPACE_CHARS + r"]++"
 STRIP = r"^[" + SPACE_CHARS + r"]++|[" + SPACE_CHARS + r"]++$"
 WHITESPACE_RUN = r"[" + SPACE_CHARS + r"]++"
 
