@@ -42,7 +42,7 @@ def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str], lexic
     enriched = enriched.join(tagged.select("channel", "message_id", "depth"), ["channel", "message_id"])
     enriched = enriched.withColumn("sentiment", F.struct("neg", "neu", "pos", "compound")).persist()
     batch_path = files.write_message_batches(enriched, f"{out_dir}/batches", batch_size)
-    records = files.read_message_batches(enriched.sparkSession, batch_path)
+    records = files.read_message_batches(enriched.sparkSession, batch_path).persist()
     consolidated = files.consolidate(records, f"{out_dir}/consolidated")
     report = R.collection_report(records)
     report_path = files.write_json_document(report, f"{out_dir}/report")
