@@ -1,7 +1,7 @@
 """Reports: the collector's summary, the analyser's console summary and nested threat report.
 
-Each report is one row assembled from single-pass aggregates; one-row parts are attached with an
-equi-join on a constant key, never a Cartesian product of large inputs.
+Each report is one row assembled from single-pass aggregates; one-row parts are combined by a
+union and one global aggregate, so no join is planned.
 """
 
 from __future__ import annotations
@@ -26,10 +26,19 @@ THREAT_REPORT_SCHEMA = (
 )
 
 
-def attach(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``left``."""
-    return (left.withColumn("_one", F.lit(1))
-            .join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+def combine_rows(*frames: DataFrame) -> DataFrame:
+    """One row holding the columns of several frames of at most one row each.
+
+    The frames are unioned by name and folded with one global aggregate, so no join is planned.
+    A column missing from a frame is null there; each output column takes its frame's value.
+    """
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f, allowMissingColumns=True)
+    cols = []
+    for f in frames:
+        cols += [c for c in f.columns if c not in cols]
+    return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
 def collection_report(batches: DataFrame) -> DataFrame:
@@ -72,7 +81,7 @@ def threat_analysis_of(analysed: DataFrame) -> DataFrame:
     totals = _analysis_totals(analysed)
     top = A.top_channels(analysed).agg(F.map_from_entries(F.collect_list(
         F.struct("channel_name", "messages"))).alias("top_channels"))
-    return attach(totals, top).select(
+    return combine_rows(totals, top).select(
         "total_messages", "unique_channels", "date_start", "date_end", "high", "medium", "low",
         "top_channels", "total_urls", "total_ips", "total_hashes")
 
@@ -100,7 +109,7 @@ def threat_report_of(analysed: DataFrame, as_of: str) -> DataFrame:
                            r["compound_sentiment"].alias("compound_sentiment"),
                            r["urls"].alias("urls"), r["ip_addresses"].alias("ip_addresses"),
                            r["hashes"].alias("hashes"))).alias("channel_statistics"))
-    joined = attach(attach(totals.where(F.col("total_messages") > 0), threats), stats)
+    joined = combine_rows(totals, threats, stats).where(F.col("total_messages") > 0)
     return joined.select(
         F.struct("total_messages", "unique_channels",
                  F.struct(F.col("date_start").alias("start"), F.col("date_end").alias("end")).alias("date_range"),

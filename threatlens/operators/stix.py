@@ -157,10 +157,10 @@ def report_description(report: DataFrame) -> F.Column:
 def stix_report(others: DataFrame, report: DataFrame, as_of: str,
                 source_name: str = DEFAULT_SOURCE_NAME) -> DataFrame:
     """The report object referring to every object in ``others``, described from ``report``."""
-    refs = others.agg(F.array_sort(F.collect_list("id")).alias("object_refs"))
-    base = report.select(report_description(report).alias("description")).limit(1)
-    joined = (base.withColumn("_one", F.lit(1))
-              .join(refs.withColumn("_one", F.lit(1)), "_one").drop("_one"))
+    parts = others.select("id").unionByName(
+        report.select(report_description(report).alias("description")), allowMissingColumns=True)
+    joined = parts.agg(F.array_sort(F.collect_list("id")).alias("object_refs"),
+                       F.first("description", ignorenulls=True).alias("description"))
     return joined.select(
         stix_id("report", F.lit(source_name + "|" + as_of)).alias("id"),
         F.lit(source_name + " Summary").alias("name"), F.lit(as_of).alias("published"),
