@@ -42,6 +42,7 @@ def test_no_python_and_no_cartesian(spark, small, name):
 
 
 def test_scans_read_only_needed_columns(spark, small):
+    spark.catalog.clearCache()
     text = plan_text(PA.extract_url_origins(spark, small))
     assert "ReadSchema: struct<channel:string,message_id:bigint,text:string,fetched_at:timestamp>" in text
     text = plan_text(PB.channel_activity_span(spark, small))
@@ -50,6 +51,7 @@ def test_scans_read_only_needed_columns(spark, small):
 
 
 def test_newest_per_channel_limits_before_shuffle(spark, small):
+    spark.catalog.clearCache()
     text = plan_text(PA.latest_per_channel(spark, small))
     assert text.count("WindowGroupLimit") >= 2
 

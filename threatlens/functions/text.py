@@ -38,11 +38,18 @@ def matched_keywords(text, keywords: Column) -> Column:
         F.array_sort(F.array_distinct(hits)))
 
 
-def has_keyword(text, keywords: Column) -> Column:
-    """True when the lower-cased text contains any keyword; false for null text or no keywords."""
-    low = F.lower(_col(text))
-    return F.coalesce(F.exists(keywords, lambda k: F.instr(low, k) > 0) & low.isNotNull(),
-                      F.lit(False))
+def literal_alternation(words: Iterable[str]) -> str:
+    """A Java regex matching any of ``words`` literally."""
+    return "|".join("\\Q" + w.replace("\\E", "\\E\\\\E\\Q") + "\\E" for w in words)
+
+
+def has_keyword(text, keywords: Iterable[str]) -> Column:
+    """True when the lower-cased text contains any lower-cased keyword as a plain substring;
+    false for null text or an empty list. One regex scan of the lower-cased text."""
+    kws = sorted({k.lower() for k in keywords if k is not None})
+    if not kws:
+        return F.lit(False)
+    return F.coalesce(F.lower(_col(text)).rlike(literal_alternation(kws)), F.lit(False))
 
 
 def clean_text(text) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions import channels as CH
 from threatlens.operators import messages as M
+from threatlens.sources.tables import CONFIG_ROWS_LIMIT, broadcast_if_small
 
 
 def normalize_channel_refs(links: DataFrame, link_col: str = "link") -> DataFrame:
@@ -38,8 +39,8 @@ def archive_channels(current: DataFrame) -> DataFrame:
 
 def select_channels(current: DataFrame, links: DataFrame) -> DataFrame:
     """Messages of the channels that the configured links resolve to; unknown handles add nothing."""
-    keys = seed_keys(links, role=None)
-    return current.join(F.broadcast(keys), F.lower(current["channel"]) == keys["key"], "left_semi")
+    keys = broadcast_if_small(seed_keys(links, role=None), CONFIG_ROWS_LIMIT)
+    return current.join(keys, F.lower(current["channel"]) == keys["key"], "left_semi")
 
 
 def unresolved_channels(current: DataFrame, links: DataFrame) -> DataFrame:
@@ -136,7 +137,8 @@ def channel_frontier(edges: DataFrame, links: DataFrame) -> DataFrame:
     processed = seed_keys(links, "initial")
     return (edges.select(CH.handle_key("dst").alias("handle"))
             .groupBy("handle").agg(F.count("*").alias("mentions"))
-            .join(F.broadcast(processed.withColumnRenamed("key", "handle")), "handle", "left_anti"))
+            .join(broadcast_if_small(processed.withColumnRenamed("key", "handle"), CONFIG_ROWS_LIMIT),
+                  "handle", "left_anti"))
 
 
 def channel_mention_degrees(current: DataFrame) -> DataFrame:

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 from threatlens.functions import iocs as X
 
 
-def explode_iocs(batches: DataFrame, key_cols=("batch_file", "row_no")) -> DataFrame:
-    """One typed row per stored URL, IP and hash occurrence, numbered across the three lists."""
+def explode_iocs(batches: DataFrame, key_cols=("batch_file", "row_no"), keep=()) -> DataFrame:
+    """One typed row per stored URL, IP and hash occurrence, numbered across the three lists
+    (``keep`` passes further columns of the row through)."""
     def typed(col: str, typer) -> F.Column:
         return F.transform(X.split_list(col), lambda v: F.struct(typer(v).alias("ioc_type"),
                                                                  v.alias("value")))
 
     allv = F.concat(typed("urls", lambda v: F.lit("url")), typed("ip_addresses", X.ip_type),
                     typed("hashes", X.hash_type))
-    return (batches.select(*key_cols, F.posexplode(allv).alias("pos", "_i"))
-            .select(*key_cols, F.col("pos").cast("int").alias("pos"), "_i.ioc_type", "_i.value"))
+    return (batches.select(*key_cols, *keep, F.posexplode(allv).alias("pos", "_i"))
+            .select(*key_cols, F.col("pos").cast("int").alias("pos"), "_i.ioc_type", "_i.value", *keep))
 
 
 def message_iocs(current: DataFrame) -> DataFrame:

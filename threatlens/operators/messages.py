@@ -32,10 +32,9 @@ def filter_keywords(df: DataFrame, keywords: Sequence[str], text_col: str = "tex
     kws = sorted({k.lower() for k in keywords if k is not None})
     if not kws:
         return df.where(F.lit(False))
-    arr = text.keyword_array(kws)
-    out = df.where(text.has_keyword(text_col, arr))
+    out = df.where(text.has_keyword(text_col, kws))
     if matched_col:
-        out = out.withColumn(matched_col, text.matched_keywords(text_col, arr))
+        out = out.withColumn(matched_col, text.matched_keywords(text_col, text.keyword_array(kws)))
     return out
 
 
@@ -61,11 +60,12 @@ def channel_name(title="channel_title", channel_id="channel_id") -> Column:
     return F.coalesce(F.col(title), F.col(channel_id).cast("string"))
 
 
-def project_messages(df: DataFrame, affiliated: Column | None = None) -> DataFrame:
-    """The collector's five-field record (plus the message key) from archive rows."""
+def project_messages(df: DataFrame, affiliated: Column | None = None, keep=()) -> DataFrame:
+    """The collector's five-field record (plus the message key) from archive rows; ``keep``
+    passes further columns through."""
     aff = affiliated if affiliated is not None else F.lit(None).cast("string")
     return df.select(
-        "channel", "message_id",
+        *keep, "channel", "message_id",
         sender_text("sender_id").alias("sender_id"),
         dates.collector_date("ts").alias("date"),
         F.col("text").alias("message"),
@@ -92,16 +92,16 @@ def base_lexicon(terms: DataFrame) -> DataFrame:
 
 
 def enrich_messages(df: DataFrame, lexicon: DataFrame, key_cols: Sequence[str] = ("channel", "message_id"),
-                    affiliated: Column | None = None) -> DataFrame:
+                    affiliated: Column | None = None, keep=()) -> DataFrame:
     """The collector's ten-column record for archive rows.
 
     URL origins, validated IPs and type-ordered hashes from the raw text, and sentiment scored
     against ``lexicon`` (the merged lexicon in the collector).
     """
-    projected = project_messages(df, affiliated)
+    projected = project_messages(df, affiliated, keep)
     scored = sentiment.score_frame(projected, lexicon, list(key_cols), "message")
     return scored.select(
-        "channel", "message_id", "sender_id", "date", "message", "channel_name",
+        *keep, "channel", "message_id", "sender_id", "date", "message", "channel_name",
         "affiliated_channel",
         iocs.url_origins("message").alias("urls"),
         iocs.valid_ips("message").alias("ips"),

@@ -40,8 +40,7 @@ def stix_indicators(batches: DataFrame) -> DataFrame:
     """One indicator per stored indicator occurrence of each valid-dated row."""
     dated = valid_rows(batches).withColumn(
         "confidence", sentiment.confidence(dates.parse_double("compound_sentiment")))
-    ex = I.explode_iocs(dated.select("batch_file", "row_no", "urls", "ip_addresses", "hashes"))
-    ex = ex.join(dated.select("batch_file", "row_no", "ts", "confidence"), ["batch_file", "row_no"])
+    ex = I.explode_iocs(dated, keep=("ts", "confidence"))
     v, t = F.col("value"), F.col("ioc_type")
     ev = _escape(v)
     name = (F.when(t == "url", F.concat(F.lit("URL - "), F.regexp_extract(v, r"//([^/?#]*)", 1)))

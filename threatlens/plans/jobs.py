@@ -38,8 +38,7 @@ def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str], lexic
     kept = G.passing_messages(current.join(visited.select("channel"), "channel", "left_semi"),
                               keywords, n)
     tagged = kept.join(visited.select("channel", "depth", "parent_name"), "channel")
-    enriched = M.enrich_messages(tagged, lexicon, affiliated=F.col("parent_name"))
-    enriched = enriched.join(tagged.select("channel", "message_id", "depth"), ["channel", "message_id"])
+    enriched = M.enrich_messages(tagged, lexicon, affiliated=F.col("parent_name"), keep=("depth",))
     enriched = enriched.withColumn("sentiment", F.struct("neg", "neu", "pos", "compound")).persist()
     batch_path = files.write_message_batches(enriched, f"{out_dir}/batches", batch_size)
     records = files.read_message_batches(enriched.sparkSession, batch_path).persist()

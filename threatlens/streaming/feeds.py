@@ -26,8 +26,10 @@ from threatlens.functions import channels as CH
 from threatlens.functions import dates, iocs, sentiment, text
 from threatlens.operators import messages as M
 from threatlens.operators import stix as S
+from threatlens.sources.tables import CONFIG_ROWS_LIMIT, broadcast_if_small
 
 KEY = ["channel", "message_id"]
+CURSOR_BROADCAST_ROWS = 1_000_000
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -81,10 +83,11 @@ def stix_feed_stream(stream: DataFrame, watched_keys: DataFrame, cursor: DataFra
     (channel, last_ts). Both are small static tables joined to the stream.
     """
     fresh = first_arrivals(stream)
-    watched = fresh.join(F.broadcast(watched_keys), F.lower(fresh["channel"]) == watched_keys["key"],
-                         "left_semi")
-    cur = cursor.select("channel", "last_ts")
-    new = (watched.join(F.broadcast(cur), "channel", "left")
+    keys = broadcast_if_small(watched_keys, CONFIG_ROWS_LIMIT)
+    watched = fresh.join(keys, F.lower(fresh["channel"]) == keys["key"], "left_semi")
+    # The cursor holds one row per channel; it is broadcast only while its row count is small.
+    cur = broadcast_if_small(cursor.select("channel", "last_ts"), CURSOR_BROADCAST_ROWS)
+    new = (watched.join(cur, "channel", "left")
            .where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))))
     ind = S.stix_message_indicators(new, name_prefix, confidence, keep=("ts",))
     with_json = S.message_indicator_json(ind, as_of)
@@ -140,7 +143,7 @@ def daily_activity_rollup(stream: DataFrame, keywords: Sequence[str]) -> DataFra
     update the day they were posted; state is one entry per (day, channel)."""
     fresh = first_arrivals(stream)
     kws = sorted({k.lower() for k in keywords})
-    hit = text.has_keyword("text", text.keyword_array(kws)) if kws else F.lit(False)
+    hit = text.has_keyword("text", kws)
     return fresh.groupBy(F.to_date("ts").alias("day"), "channel").agg(
         F.count("*").alias("messages"), F.count_if(hit).alias("keyword_messages"))
 
