@@ -19,7 +19,12 @@ def messages_since_cursor(current: DataFrame, cursor: DataFrame) -> tuple[DataFr
     joined = current.join(cur, "channel", "left")
     kept = joined.where(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts"))).select(
         *ARCHIVE_COLUMNS)
-    newest = kept.groupBy("channel").agg(F.max("ts").alias("kept_ts"))
-    advanced = (cur.join(newest, "channel", "full")
-                .select("channel", F.greatest("last_ts", "kept_ts").alias("last_ts")))
-    return kept, advanced
+    return kept, advance_cursor(cursor, kept)
+
+
+def advance_cursor(cursor: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Upsert (channel, last_ts): each channel's cursor moves to the greatest of its old value
+    and the newest ``ts`` among ``emitted`` rows; new channels are added, others keep theirs."""
+    newest = emitted.groupBy("channel").agg(F.max("ts").alias("kept_ts"))
+    return (cursor.select("channel", "last_ts").join(newest, "channel", "full")
+            .select("channel", F.greatest("last_ts", "kept_ts").alias("last_ts")))

@@ -123,9 +123,15 @@ def merge_lexicon(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """New messages after each channel's cursor; the advanced cursor is written as a new
+    snapshot of the cursor table (under the shared work folder, as the stored one is input)."""
     from threatlens.operators.incremental import messages_since_cursor as since
+    from threatlens.session import fresh_work_dir
+    from threatlens.sources import files
 
-    kept, _ = since(current(spark, folder), read_table(spark, folder, "channel_cursor"))
+    cur = current(spark, folder).persist()
+    kept, advanced = since(cur, read_table(spark, folder, "channel_cursor"))
+    files.write_snapshot(advanced, fresh_work_dir(spark, "channel-cursor"))
     return kept
 
 

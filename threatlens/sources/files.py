@@ -76,6 +76,13 @@ def read_json_document(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("multiLine", "true").json(target)
 
 
+def write_snapshot(df: DataFrame, root: str) -> str:
+    """Write ``df`` as a new Parquet snapshot under ``root``; readers take the newest one."""
+    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    df.write.parquet(path)
+    return path
+
+
 def consolidate(batches: DataFrame, root: str) -> str:
     """Write every batch row once per occurrence as a dataset partitioned by day (null for
     invalid dates), as a new snapshot that replaces earlier ones for readers."""
