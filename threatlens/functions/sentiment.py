@@ -71,7 +71,8 @@ MAP_LOOKUP_LIMIT = 512
 BROADCAST_TERMS_LIMIT = 2_000_000
 
 SCORE_TYPE = "struct<neg:double,neu:double,pos:double,compound:double>"
-_PUNCT = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
+# ASCII punctuation stripped from the ends of tokens.
+PUNCTUATION = """!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"""
 
 
 def _col(c) -> Column:
@@ -84,7 +85,7 @@ def tokens(text) -> Column:
     parts = F.split(t, P.WHITESPACE_RUN)
 
     def strip(tok: Column) -> Column:
-        s = F.regexp_replace(tok, f"^{_PUNCT}++|{_PUNCT}++$", "")
+        s = F.btrim(tok, F.lit(PUNCTUATION))
         return F.when(F.length(s) <= 2, tok).otherwise(s)
 
     return F.coalesce(F.filter(F.transform(parts, strip), lambda w: F.length(w) > 1),

@@ -155,12 +155,15 @@ def channel_mention_degrees(current: DataFrame) -> DataFrame:
            .select("src", "message_id", CH.handle_key("dst").alias("key"))
            .distinct()
            .withColumn("self", F.lower("src") == F.col("key")))
-    out = raw.groupBy("src").agg(
-        F.count_distinct(F.when(~F.col("self"), F.col("key"))).alias("out_degree"))
-    inbound = (raw.where(~F.col("self")).join(chans, "key")
-               .groupBy("channel")
-               .agg(F.count_distinct("src").alias("in_degree"),
-                    F.count_distinct("src", "message_id").alias("in_mentions")))
+    # Distinct counts run in two stages (distinct pairs, then counts), so a channel mentioned by
+    # a large share of all messages is combined map-side instead of in one reducer.
+    out = (raw.where(~F.col("self")).select("src", "key").distinct()
+           .groupBy("src").agg(F.count("*").alias("out_degree")))
+    mentioning = raw.where(~F.col("self")).join(chans, "key")
+    in_msgs = mentioning.groupBy("channel").agg(F.count("*").alias("in_mentions"))
+    in_deg = (mentioning.select("channel", "src").distinct()
+              .groupBy("channel").agg(F.count("*").alias("in_degree")))
+    inbound = in_deg.join(in_msgs, "channel")
     self_in = raw.where(F.col("self")).join(chans, "key").select("channel").distinct()
     touched = (out.select(F.col("src").alias("channel"))
                .unionByName(inbound.select("channel")).unionByName(self_in).distinct())
