@@ -10,7 +10,13 @@ CONFIG_ROWS_LIMIT = 100_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One stored Parquet table, ``<folder>/<name>.parquet``."""
+    """One stored Parquet table, ``<folder>/<name>.parquet``.
+
+    Instants are read and written in UTC, so the session time zone is pinned to UTC.
+    """
+    from threatlens.session import apply_job_conf
+
+    apply_job_conf(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
