@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from threatlens.functions import channels as CH
 from threatlens.operators import messages as M
 from threatlens.sources.tables import CONFIG_ROWS_LIMIT, broadcast_if_small
+from threatlens.session import keep
 
 
 def normalize_channel_refs(links: DataFrame, link_col: str = "link") -> DataFrame:
@@ -88,12 +89,12 @@ def discover(current: DataFrame, links: DataFrame, keywords: Sequence[str], dept
     chans = archive_channels(current)
     if edges is None:
         edges = channel_mention_edges(current, keywords, n)
-    edges = edges.withColumn("dst_key", CH.handle_key("dst")).persist()
+    edges = edges.withColumn("dst_key", CH.handle_key("dst")).transform(keep)
     seeds = seed_keys(links, "initial")
     visited = (chans.join(seeds, "key", "left_semi")
                .select("channel", F.lit(0).alias("depth"),
                        F.lit(None).cast("string").alias("parent"),
-                       F.lit(None).cast("string").alias("parent_name"))).persist()
+                       F.lit(None).cast("string").alias("parent_name"))).transform(keep)
     frontier = visited.select("channel")
     for k in range(1, depth):
         step = (edges.join(frontier.withColumnRenamed("channel", "src"), "src", "left_semi")
@@ -103,10 +104,10 @@ def discover(current: DataFrame, links: DataFrame, keywords: Sequence[str], dept
                 .agg(F.max_by(F.struct("src", "src_name"),
                               F.struct("ts", "src", "message_id")).alias("_p"))
                 .select("channel", F.lit(k).alias("depth"), F.col("_p.src").alias("parent"),
-                        F.col("_p.src_name").alias("parent_name"))).persist()
+                        F.col("_p.src_name").alias("parent_name"))).transform(keep)
         if best.isEmpty():
             break
-        visited = visited.unionByName(best).persist()
+        visited = visited.unionByName(best).transform(keep)
         frontier = best.select("channel")
     return visited
 

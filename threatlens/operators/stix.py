@@ -15,6 +15,7 @@ from threatlens.operators import aggregates as A
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
 from threatlens.operators.sequence import with_sequence
+from threatlens.session import keep
 
 IDENTITY_ID = "identity--f431f809-377b-45e0-aa1c-6a4751cae5ff"
 DEFAULT_SOURCE_NAME = "Chat Threat Intelligence"
@@ -171,7 +172,7 @@ def stix_objects(batches: DataFrame, report: DataFrame, as_of: str,
                  source_name: str = DEFAULT_SOURCE_NAME, reverse: bool = False) -> DataFrame:
     """All exported objects as (type, id, name, json): identity, indicators, actors,
     campaigns, relationships and the report."""
-    others = objects_without_report(batches, as_of, source_name, reverse).persist()
+    others = objects_without_report(batches, as_of, source_name, reverse).transform(keep)
     rep = stix_report(others, report, as_of, source_name)
     rep_obj = _obj(rep, "report", as_of, [F.col(c) for c in ("name", "published", "object_refs",
                                                              "labels", "description")])

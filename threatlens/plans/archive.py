@@ -19,6 +19,7 @@ from threatlens.operators import stix as S
 from threatlens.sources import archive as AR
 from threatlens.sources.tables import keyword_list, read_table
 from threatlens.functions import sentiment
+from threatlens.session import keep
 
 KEY = ["channel", "message_id"]
 
@@ -129,7 +130,7 @@ def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
     from threatlens.session import fresh_work_dir
     from threatlens.sources import files
 
-    cur = current(spark, folder).persist()
+    cur = current(spark, folder).transform(keep)
     kept, advanced = since(cur, read_table(spark, folder, "channel_cursor"))
     files.write_snapshot(advanced, fresh_work_dir(spark, "channel-cursor"))
     return kept
@@ -197,7 +198,7 @@ def discover_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_channel_provenance(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder).persist()
+    cur = current(spark, folder).transform(keep)
     visited = G.discover(cur, read_table(spark, folder, "initial_links"), _keywords(spark, folder), 2)
     return G.attach_channel_provenance(cur, visited)
 

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from threatlens.operators import clustering as C
 from threatlens.operators import messages as M
 from threatlens.sources.tables import read_table
+from threatlens.session import keep
 
 KEY = ["batch_file", "row_no"]
 
 
 def _prepared(spark: SparkSession, folder: str):
-    docs = C.documents(read_table(spark, folder, "scraped_batches")).persist()
-    vectors = C.tfidf_vectors(docs, KEY).persist()
-    groups = C.vector_groups(docs, vectors, KEY).persist()
+    docs = C.documents(read_table(spark, folder, "scraped_batches")).transform(keep)
+    vectors = C.tfidf_vectors(docs, KEY).transform(keep)
+    groups = C.vector_groups(docs, vectors, KEY).transform(keep)
     return docs, vectors, groups
 
 

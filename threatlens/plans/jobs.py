@@ -20,7 +20,7 @@ from threatlens.operators import stix as S
 from threatlens.sources import archive as AR
 from threatlens.sources import files
 from threatlens.sources.tables import keyword_list, read_table
-from threatlens.session import fresh_work_dir
+from threatlens.session import fresh_work_dir, keep
 
 COLLECT_COLUMNS = ["channel", "message_id", "depth", "sender_id", "date", "message", "channel_name",
                    "affiliated_channel", "urls", "ips", "hashes", "compound"]
@@ -33,15 +33,15 @@ def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str], lexic
 
     Returns the kept rows plus the paths written.
     """
-    current = AR.current_messages(archive).persist()
+    current = AR.current_messages(archive).transform(keep)
     visited = G.discover(current, links, keywords, depth, n)
     kept = G.passing_messages(current.join(visited.select("channel"), "channel", "left_semi"),
                               keywords, n)
     tagged = kept.join(visited.select("channel", "depth", "parent_name"), "channel")
     enriched = M.enrich_messages(tagged, lexicon, affiliated=F.col("parent_name"), keep=("depth",))
-    enriched = enriched.withColumn("sentiment", F.struct("neg", "neu", "pos", "compound")).persist()
+    enriched = enriched.withColumn("sentiment", F.struct("neg", "neu", "pos", "compound")).transform(keep)
     batch_path = files.write_message_batches(enriched, f"{out_dir}/batches", batch_size)
-    records = files.read_message_batches(enriched.sparkSession, batch_path).persist()
+    records = files.read_message_batches(enriched.sparkSession, batch_path).transform(keep)
     consolidated = files.consolidate(records, f"{out_dir}/consolidated")
     report = R.collection_report(records)
     report_path = files.write_json_document(report, f"{out_dir}/report")
@@ -52,7 +52,7 @@ def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str], lexic
 def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) -> dict:
     """Clean and rescore collector rows, summarise, cluster, and write the threat report and
     the daily timeline under ``out_dir``. Returns the prepared rows with their cluster label."""
-    prepared = M.prepare_messages(batches, lexicon).persist()
+    prepared = M.prepare_messages(batches, lexicon).transform(keep)
     analysed = prepared.withColumn("channel", F.col("channel_name"))
     summary = R.threat_analysis_of(analysed)
     report = R.threat_report_of(analysed, as_of)
@@ -61,8 +61,8 @@ def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) ->
     A.daily_threat_timeline(analysed).write.parquet(timeline_path)
     docs = prepared.select("batch_file", "row_no", "clean_text")
     keys = ["batch_file", "row_no"]
-    vectors = C.tfidf_vectors(docs, keys).persist()
-    groups = C.vector_groups(docs, vectors, keys).persist()
+    vectors = C.tfidf_vectors(docs, keys).transform(keep)
+    groups = C.vector_groups(docs, vectors, keys).transform(keep)
     labels = C.cluster_labels(groups, C.exact_vector_pairs(vectors, groups, keys), keys)
     result = prepared.join(labels, keys).select(
         *keys, "ts", "channel_name", "compound", "threat_level", "cluster",
@@ -78,7 +78,7 @@ def export(batches: DataFrame, report: DataFrame, out_dir: str, as_of: str,
     Rows with invalid dates are set aside and counted. Returns one row per exported object.
     """
     rejected = S.rejected_rows(batches).count()
-    objects = S.stix_objects(batches, report, as_of, source_name).persist()
+    objects = S.stix_objects(batches, report, as_of, source_name).transform(keep)
     bundles = S.stix_bundles(objects, max_objects)
     bundle_path = files.write_bundles(bundles, out_dir)
     js = F.col("json")

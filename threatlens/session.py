@@ -94,3 +94,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def keep(df):
+    """Persist an intermediate result reused by later steps of the same job.
+
+    Stored on local disk only, so reused intermediates never compete with execution memory in
+    a long-lived session; lost blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.DISK_ONLY)
