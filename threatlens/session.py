@@ -24,6 +24,10 @@ def build_session(master: str = "local[8]", app: str = "threatlens", shuffle_par
     conf.update({
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Keep little per-execution history in a long-lived driver.
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "50",
+        "spark.ui.retainedStages": "50",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     })
