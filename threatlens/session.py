@@ -76,26 +76,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, as ``--py-files`` would.
 
-    Needed only where workers run Python (pandas UDFs) and the package is not installed on the
-    executors. The package is zipped once per application into the shared checkpoint folder.
+    Needed only where workers run Python and the package is not installed on the executors. The
+    package is zipped once per application; Spark copies the archive to every executor.
     """
-    import os
-    import zipfile
+    import shutil
+    from pathlib import Path
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_work_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "threatlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, names in os.walk(pkg_dir):
-            for name in names:
-                if name.endswith(".py"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='threatlens-')}/threatlens", "zip",
+                                  package.parent, package.name)
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
