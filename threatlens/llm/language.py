@@ -162,7 +162,7 @@ def train(docs: DataFrame, rows: int = TRAINING_ROWS) -> Model:
             yield pa.RecordBatch.from_pydict({
                 "languages": [model.languages], "weights": [model.weights.tobytes()], "changes": [model.changes.tobytes()]})
 
-    found = map_batches(sample.select("text", "lang", "at").coalesce(1), learn,
+    found = map_batches(sample.select("text", "lang", "at").repartition(1), learn,
                         "languages array<string>, weights binary, changes binary").collect()
     if not found:
         return Model([], np.zeros((1 << BITS, 0)), np.zeros((0, 0)))

@@ -71,7 +71,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int
                     examples.append((at, y, own.astype(np.int32), shares.astype(np.float32)))
         yield pa.RecordBatch.from_pydict({"weights": [_ftrl(sorted(examples, key=lambda e: e[:2])).tobytes()]})
 
-    found = map_batches(sample.coalesce(1), learn, "weights binary").collect()
+    found = map_batches(sample.repartition(1), learn, "weights binary").collect()
     return np.frombuffer(found[0]["weights"], np.float64) if found else np.zeros((1 << BITS) + 1)
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import bpe, chat, language, licenses, quality, token_counts
+from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, quality, token_counts
 from threatlens.session import fresh_work_dir
 from threatlens.sources.tables import read_table
 
@@ -71,3 +71,13 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that state a licence, and which."""
     templates = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
     return licenses.scan(read_table(spark, folder, "documents"), templates)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in whatever order."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, linked at 80 % of common four-word shingles."""
+    return near_copies.near_copies(read_table(spark, folder, "documents"), length=4, similar=80)

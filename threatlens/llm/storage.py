@@ -44,11 +44,11 @@ def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndar
     The filter never misses a key. Other values pass with a chance that grows with the number of
     keys, so it only spares work: whoever uses it joins with the keys afterwards.
     """
-    slot = F.pmod(key, F.lit(bits)).cast("long")
-    rows = (keys.select(F.expr("1").alias("one"), slot.alias("slot"))
+    slot = F.pmod(key, F.lit(bits)).cast("long") + 1  # Spark's bitmaps count from 1
+    rows = (keys.select(slot.alias("slot"))
             .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    table = np.zeros(bits // 8 + 4096, np.uint8)
+    table = np.zeros(bits // 8, np.uint8)
     for row in rows:  # at most bits / 32,768 rows of 4 KB
         start = (row["bucket"] - 1) * 4096
         table[start : start + 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)
