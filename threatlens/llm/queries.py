@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, quality, token_counts
+from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, passages, quality, token_counts
 from threatlens.session import fresh_work_dir
 from threatlens.sources.tables import read_table
 
@@ -81,3 +81,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, linked at 80 % of common four-word shingles."""
     return near_copies.near_copies(read_table(spark, folder, "documents"), length=4, similar=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well."""
+    return passages.repeated_passages(read_table(spark, folder, "documents"))
