@@ -96,6 +96,11 @@ def _ftrl(examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> np.ndarray
     return weight(np.arange(bias + 1))
 
 
+def _chances(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    margin = SCALE * _means(weights[:-1], *_slots(texts)) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(margin, -35, 35)))
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and the chance (0 to 1) that its text is good; null counts as empty text.
 
@@ -104,12 +109,22 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(weights)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, bias = model.value[:-1].astype(np.float32), model.value[-1]
         for batch in batches:
             for part in chunks(batch):
-                margin = SCALE * _means(table, *_slots(part.column("text"))) + bias
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -35, 35))))], ["doc_id", "score"])
+                chance = pa.array(_chances(part.column("text"), model.value))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), chance], ["doc_id", "score"])
 
     ids = docs.select("doc_id", F.col("text").cast("string"))
     return map_batches(ids, scored, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text scores ``least`` or more."""
+    model = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in chunks(batch):
+                yield part.filter(pa.array(_chances(part.column("text"), model.value) >= least))
+
+    return map_batches(docs, kept, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, passages, quality, token_counts
+from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, passages, quality, token_counts, vectors
 from threatlens.session import fresh_work_dir
 from threatlens.sources.tables import read_table
 
@@ -86,3 +86,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document has as well."""
     return passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked at a cosine of 0.9."""
+    return vectors.near_vectors(read_table(spark, folder, "embeddings"), 0.9)
