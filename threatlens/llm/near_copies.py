@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threatlens.llm.groups import connected
 from threatlens.llm.storage import key_filter, map_batches, may_hold, written
 from threatlens.llm.words import chunks, shingles, words
-from threatlens.operators.clustering import components
 
 SKETCH = 64
 SHARED = 0.53
@@ -222,12 +222,6 @@ def _linked(docs: DataFrame, groups: DataFrame, length: int, similar: int) -> Da
     return map_batches(gathered, compared, "vid_a long, vid_b long").distinct()
 
 
-def _grouped(pairs: DataFrame) -> DataFrame:
-    """``vid`` and ``label``, the least member of its group, for all that a pair names."""
-    named = pairs.select(F.explode(F.array("vid_a", "vid_b")).alias("vid")).distinct()
-    return components(named, pairs)
-
-
 def near_copies(docs: DataFrame, length: int = 5, similar: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (least id that links lead to) and ``kept``.
 
@@ -242,10 +236,10 @@ def near_copies(docs: DataFrame, length: int = 5, similar: int = 80) -> DataFram
     firsts = written(sketched.join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
                      .select("doc_id", "n_shingles", "sketch"), "distinct-sets")
     likely = written(_likely_pairs(_rare_values(firsts), similar), "likely-pairs")
-    groups = written(_grouped(written(_estimated(likely, firsts), "alike-pairs"))
+    groups = written(connected(written(_estimated(likely, firsts), "alike-pairs"))
                      .select(F.col("vid").alias("doc_id"), F.col("label").alias("group"))
                      .join(firsts.select("doc_id", "n_shingles"), "doc_id"), "groups")
-    found = _grouped(written(_linked(docs, groups, length, similar), "links"))
+    found = connected(written(_linked(docs, groups, length, similar), "links"))
     named = classes.join(found.toDF("first", "label"), "first", "left").select("digest", F.coalesce("label", "first").alias("component"))
     component = F.least(F.min(F.coalesce("component", "doc_id")), F.col("doc_id"))
     return (sketched.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

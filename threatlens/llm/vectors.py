@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threatlens.llm.groups import connected
 from threatlens.llm.storage import map_batches, written
-from threatlens.operators.clustering import components
 
 NEIGHBOURS = 10
 TABLES = 12
@@ -144,8 +144,7 @@ def _descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
 def _group_links(vectors: DataFrame, graph: DataFrame, similar: float) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of the vectors that have a link."""
     edges = written(graph.where(F.col("cosine") >= similar).select(F.col("vec_id").alias("vid_a"), F.col("other").alias("vid_b")), "links")
-    groups = components(edges.select(F.explode(F.array("vid_a", "vid_b")).alias("vid")).distinct(), edges)
-    named = groups.select(F.col("vid").alias("vec_id"), F.col("label").alias("component_id"))
+    named = connected(edges).select(F.col("vid").alias("vec_id"), F.col("label").alias("component_id"))
     sizes = named.groupBy("component_id").count().select("component_id", F.ceil(F.col("count") / LARGEST).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
