@@ -102,3 +102,15 @@ def test_enriched_lists_split(spark, folder):
         got = rows[(r["batch_file"], r["row_no"])]
         assert got["urls"] == [x for x in (r["urls"] or "").split(",") if x]
         assert got["hashes"] == [x for x in (r["hashes"] or "").split(",") if x]
+
+
+def test_wide_batch_file_reads_completely(spark, tmp_path):
+    # Made-up batch file whose message stands in the last of 17 columns.
+    head = ",".join([f"Extra {i}" for i in range(15)] + ["Date", "Message"])
+    (tmp_path / "wide.csv").write_text(head + "\n" + "x," * 15 + "2024-01-01 00:00:00,hello\n")
+    (tmp_path / "short.csv").write_text("Message\nhi\n")
+    (tmp_path / "other.csv").write_text("Note\nno message here\n")
+    table = files.read_message_batches(spark, str(tmp_path))
+    got = {r["batch_file"]: (r["message"], r["date"]) for r in table.collect()}
+    assert got == {"wide.csv": ("hello", "2024-01-01 00:00:00"), "short.csv": ("hi", None)}
+    assert files.unreadable_batch_files(spark, str(tmp_path), table) == ["other.csv"]

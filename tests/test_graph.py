@@ -7,7 +7,7 @@ from threatlens.operators import graph as G
 from threatlens.plans import archive as PA
 from threatlens.sources.tables import read_table
 
-from test_extractors import py_mentions
+from scanners import mentions
 
 HANDLE = re.compile(r"[a-zA-Z]\w{3,30}[a-zA-Z\d]")
 
@@ -40,7 +40,7 @@ def py_edges(rows, keywords, n=1000):
             if not t or not any(k in t.lower() for k in kws):
                 continue
             name = r["channel_title"] if r["channel_title"] is not None else str(r["channel_id"])
-            for h in py_mentions(t):
+            for h in mentions(t):
                 edges.append((ch, r["message_id"], r["ts"], h, name))
     return edges
 
@@ -112,7 +112,7 @@ def test_mention_degrees(spark, folder):
     for r in rows:
         if r["text"] is None:
             continue
-        for h in py_mentions(r["text"]):
+        for h in mentions(r["text"]):
             key = h[1:].lower()
             touched.add(r["channel"])
             self_edge = key == r["channel"].lower()

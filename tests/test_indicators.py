@@ -7,16 +7,15 @@ from threatlens.plans import archive as PA
 from threatlens.plans import batches as PB
 from threatlens.sources.tables import read_table
 
-from test_extractors import (HASH_ANY, IPV4, URL_FULL, URL_ORIGIN, py_hashes_collect,
-                             py_valid_ips)
+import scanners
 
 
 def typed_iocs(t):
     if t is None:
         return []
-    out = [("url", u) for u in URL_ORIGIN.findall(t)]
-    out += [("ipv6" if ":" in ip else "ipv4", ip) for ip in py_valid_ips(t)]
-    out += [({32: "md5", 40: "sha1"}.get(len(h), "sha256"), h) for h in py_hashes_collect(t)]
+    out = [("url", u) for u in scanners.origins(t)]
+    out += [("ipv6" if ":" in ip else "ipv4", ip) for ip in scanners.addresses(t)]
+    out += [({32: "md5", 40: "sha1"}.get(len(h), "sha256"), h) for h in scanners.hashes(t)]
     return out
 
 
@@ -81,7 +80,7 @@ def analysed_rows(spark, folder):
 def sizes(t):
     if t is None:
         return 0, 0, 0
-    return len(URL_FULL.findall(t)), len(IPV4.findall(t)), len(HASH_ANY.findall(t))
+    return len(scanners.urls(t)), len(scanners.quads(t)), len(scanners.hashes(t))
 
 
 def test_analyser_reports(spark, folder):
@@ -113,7 +112,7 @@ def test_analyser_reports(spark, folder):
     assert [(g["batch_file"], g["row_no"]) for g in got] == [(r["batch_file"], r["row_no"]) for r in high]
     for g, r in zip(got, high):
         assert g["message"] == r["message"][:500]
-        assert g["urls"] == URL_FULL.findall(r["message"])
+        assert g["urls"] == scanners.urls(r["message"])
 
     tot = [sum(sizes(r["message"])[k] for r in rows) for k in range(3)]
     ta = PB.threat_analysis(spark, folder).collect()[0]

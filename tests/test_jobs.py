@@ -12,7 +12,7 @@ from threatlens.plans import jobs
 from threatlens.sources import files
 from threatlens.sources.tables import keyword_list, read_table
 
-from test_extractors import URL_ORIGIN, py_hashes_collect, py_valid_ips
+import scanners
 from test_graph import current_rows, py_discover
 
 
@@ -43,9 +43,9 @@ def test_collect_job(spark, folder):
         g = got[key]
         depth, _, parent_name = visited[key[0]]
         assert g["depth"] == depth and g["affiliated_channel"] == parent_name
-        assert g["urls"] == URL_ORIGIN.findall(r["text"])
-        assert g["ips"] == py_valid_ips(r["text"])
-        assert g["hashes"] == py_hashes_collect(r["text"])
+        assert g["urls"] == scanners.origins(r["text"])
+        assert g["ips"] == scanners.addresses(r["text"])
+        assert g["hashes"] == scanners.hashes(r["text"])
         assert g["message"] == r["text"]
 
     batches = files.read_message_batches(spark, res["batches"])
@@ -70,14 +70,14 @@ def test_export_job(spark, folder):
     assert res["rejected"] == b.count() - dated.count()
     path = res["bundles"]
     local = path[len("file:"):] if path.startswith("file:") else path
-    ids = set()
-    for name in os.listdir(local):
-        if name.startswith("part-"):
-            for line in open(os.path.join(local, name), encoding="utf-8"):
-                bundle = json.loads(line)
-                assert bundle["type"] == "bundle"
-                ids.update(o["id"] for o in bundle["objects"])
-    assert len(ids) == table.count()
+    parts = sorted(name for name in os.listdir(local) if name.startswith("part-"))
+    bundle = json.loads("".join(open(os.path.join(local, name), encoding="utf-8").read() for name in parts))
+    assert bundle["type"] == "bundle"
+    ids = {o["id"] for o in bundle["objects"]}
+    assert len(ids) == len(bundle["objects"]) == table.count()
+    for o in bundle["objects"]:
+        refs = [*o.get("object_refs", []), *(o[k] for k in ("source_ref", "target_ref") if k in o)]
+        assert ids.issuperset(refs)
 
 
 def test_analyze_job(spark, folder):

@@ -118,3 +118,24 @@ def test_collection_totals_equal_report(spark, folder):
         feeds.start_rollup(feeds.collection_totals_rollup(s), out, ckpt).awaitTermination()
     got = feeds.finish_collection_totals(feeds.read_rollup(spark, out, ["channel_name"])).collect()
     assert got == collection_report(b).collect()
+
+
+def test_first_arrival_is_the_earliest_fetch_for_any_trigger(spark, tmp_path):
+    import datetime as dt
+
+    from threatlens.streaming.feeds import first_arrivals
+
+    start = dt.datetime(2024, 1, 1)
+    rows = [("a", m, start + dt.timedelta(hours=h), f"text {m} at {h}") for h in range(4) for m in range(20)]
+    schema = "channel string, message_id long, fetched_at timestamp, text string"
+    landing = str(tmp_path / "landing")
+    for row in reversed(range(4)):  # later fetches lie in files that come first by name
+        part = [r for r in rows if r[2].hour == row]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+    out = str(tmp_path / "out")
+    stream = spark.readStream.schema(schema).parquet(landing)
+    query = (first_arrivals(stream).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "ckpt"))
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination()
+    got = sorted(r["text"] for r in spark.read.parquet(out).collect())
+    assert got == sorted(f"text {m} at 0" for m in range(20))

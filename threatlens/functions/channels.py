@@ -40,9 +40,7 @@ def normalize_handle(link) -> Column:
     """
     s = F.regexp_replace(_col(link), P.STRIP, "")
     url = s.startswith("https://t.me/") | s.startswith("https://telegram.me/")
-    name = (F.when(url, F.substring_index(s, "/", -1))
-            .when(s.startswith("@"), F.substring(s, 2, 1 << 30))
-            .otherwise(s))
+    name = F.regexp_replace(F.when(url, F.substring_index(s, "/", -1)).otherwise(s), "^@", "")
     return F.when(name.rlike(P.HANDLE_ANCHORED), F.concat(F.lit("@"), name))
 
 

@@ -35,13 +35,13 @@ def seed_keys(links: DataFrame, role: str | None = "initial") -> DataFrame:
 
 def archive_channels(current: DataFrame) -> DataFrame:
     """Distinct archive channels with their join key."""
-    return current.select("channel").distinct().withColumn("key", F.lower("channel"))
+    return current.select("channel").distinct().withColumn("key", CH.handle_key("channel"))
 
 
 def select_channels(current: DataFrame, links: DataFrame) -> DataFrame:
     """Messages of the channels that the configured links resolve to; unknown handles add nothing."""
     keys = broadcast_if_small(seed_keys(links, role=None), CONFIG_ROWS_LIMIT)
-    return current.join(keys, F.lower(current["channel"]) == keys["key"], "left_semi")
+    return current.join(keys, CH.handle_key(current["channel"]) == keys["key"], "left_semi")
 
 
 def unresolved_channels(current: DataFrame, links: DataFrame) -> DataFrame:

@@ -70,11 +70,11 @@ def shared_iocs_between_channels(current: DataFrame, max_channels: int = 50) ->
             .agg(F.count("*").alias("shared"), F.min(F.least("ta", "tb")).alias("first_shared")))
 
 
-def approx_distinct_iocs_per_channel(current: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact message counts and HyperLogLog++ distinct-indicator estimates per channel."""
+def approx_distinct_iocs_per_channel(current: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact message counts and HyperLogLog sketch estimates of distinct indicators per channel."""
     msgs = current.groupBy("channel").agg(F.count("*").alias("messages"))
     est = (message_iocs(current)
            .select("channel", F.concat_ws("\u0001", "ioc_type", "value").alias("_k"))
-           .groupBy("channel").agg(F.approx_count_distinct("_k", rsd).alias("_e")))
+           .groupBy("channel").agg(F.round(F.hll_sketch_estimate(F.hll_sketch_agg("_k", F.lit(lg_k)))).alias("_e")))
     return msgs.join(est, "channel", "left").select(
         "channel", "messages", F.coalesce(F.col("_e"), F.lit(0)).cast("double").alias("distinct_iocs"))

@@ -149,11 +149,13 @@ def prepare_messages(batches: DataFrame, lexicon: DataFrame,
     indicators (full URLs, unvalidated IPv4, hashes in text order) and sentiment (against
     ``lexicon``, the base lexicon in the analyser) are recomputed from the raw message.
     """
-    df = normalize_text_fields(conform_schema(parse_message_dates(batches)))
+    kept = conform_schema(parse_message_dates(batches)).withColumn("_raw", F.col("message"))
+    df = normalize_text_fields(kept)
     df = df.withColumn("clean_text", text.clean_text("message"))
     scored = sentiment.score_frame(df, lexicon, list(key_cols), "message")
     return scored.select(
-        *key_cols, "ts", "sender_id", "message", "channel_name", "affiliated_channel", "clean_text",
+        *key_cols, "ts", "sender_id", F.col("_raw").alias("message"), "channel_name",
+        "affiliated_channel", "clean_text",
         iocs.full_urls("message").alias("urls"),
         iocs.ipv4_candidates("message").alias("ips"),
         iocs.hashes("message", "analyze").alias("hashes"),
@@ -167,7 +169,9 @@ def read_enriched(batches: DataFrame) -> DataFrame:
     score_schema = "struct<neg:double,neu:double,pos:double,compound:double>"
     parsed = F.from_json(F.col("sentiment"), score_schema, {"allowSingleQuotes": "true",
                                                             "mode": "PERMISSIVE"})
-    return batches.withColumn("_s", parsed).select(
+    parts = [parsed[name].isNotNull() for name in ("neg", "neu", "pos", "compound")]
+    whole = F.when(parts[0] & parts[1] & parts[2] & parts[3], parsed)
+    return batches.withColumn("_s", whole).select(
         "batch_file", "row_no", "sender_id",
         dates.parse_collector_date("date").alias("ts"),
         "message", "channel_name", "affiliated_channel",

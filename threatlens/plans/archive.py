@@ -16,6 +16,7 @@ from threatlens.operators import graph as G
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
 from threatlens.operators import stix as S
+from threatlens.operators.incremental import advance_cursor
 from threatlens.sources import archive as AR
 from threatlens.sources.tables import keyword_list, read_table
 from threatlens.functions import sentiment
@@ -123,17 +124,29 @@ def merge_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return M.merge_lexicon(read_table(spark, folder, "sentiment_terms"))
 
 
-def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """New messages after each channel's cursor; the advanced cursor is written as a new
-    snapshot of the cursor table (under the shared work folder, as the stored one is input)."""
+def pull_since_cursor(spark: SparkSession, folder: str, cursor_root: str) -> DataFrame:
+    """Messages newer than the cursor kept under ``cursor_root``, which then moves on: a second pull
+    gives nothing until new messages land."""
     from threatlens.operators.incremental import messages_since_cursor as since
     from threatlens.session import fresh_work_dir
     from threatlens.sources import files
 
-    cur = current(spark, folder).transform(keep)
-    kept, advanced = since(cur, read_table(spark, folder, "channel_cursor"))
-    files.write_snapshot(advanced, fresh_work_dir(spark, "channel-cursor"))
-    return kept
+    cursor = spark.read.parquet(files.latest_snapshot(spark, cursor_root))
+    kept, _ = since(current(spark, folder), cursor)
+    path = files.write_snapshot(kept, fresh_work_dir(spark, "pulled-messages"))
+    pulled = spark.read.schema(kept.schema).parquet(path)
+    files.write_snapshot(advance_cursor(cursor, pulled), cursor_root)
+    return pulled
+
+
+def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """One pull from a new cursor location that starts from the stored table ``channel_cursor``."""
+    from threatlens.session import fresh_work_dir
+    from threatlens.sources import files
+
+    root = fresh_work_dir(spark, "channel-cursor")
+    files.write_snapshot(read_table(spark, folder, "channel_cursor"), root)
+    return pull_since_cursor(spark, folder, root)
 
 
 def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,12 @@ def normalize_text_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_message_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return M.parse_message_dates(batches(spark, folder)).select(*KEY, "ts")
+    """Rows with a valid date; the number of rejected rows is saved as a JSON document."""
+    rows = batches(spark, folder)
+    valid = dates.parse_collector_date("date").isNotNull()
+    counts = rows.agg(F.count_if(~valid).alias("rejected"), F.count_if(valid).alias("kept"))
+    files.write_json_document(counts, fresh_work_dir(spark, "parsed-dates"))
+    return M.parse_message_dates(rows).select(*KEY, "ts")
 
 
 def read_enriched_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +123,12 @@ def threat_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threat_report(spark: SparkSession, folder: str) -> DataFrame:
-    return R.threat_report(batches(spark, folder), AS_OF)
+    """The threat report, also saved as JSON next to the daily timeline table."""
+    report = R.threat_report(batches(spark, folder), AS_OF)
+    out = fresh_work_dir(spark, "threat-report")
+    path = files.write_json_document(report, f"{out}/report")
+    A.daily_threat_timeline(analysed(spark, folder)).write.parquet(f"{out}/timeline")
+    return files.read_json_document(spark, path, R.THREAT_REPORT_SCHEMA)
 
 
 def write_threat_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from threatlens.operators import clustering as C
 from threatlens.operators import messages as M
+from threatlens.sources import files
 from threatlens.sources.tables import read_table
-from threatlens.session import keep
+from threatlens.session import fresh_work_dir, keep
 
 KEY = ["batch_file", "row_no"]
 
@@ -48,7 +49,10 @@ def cluster_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return C.cluster_sizes(_labels(spark, folder))
+    """Messages per cluster; the number of clusters, the largest and the noise are saved as JSON."""
+    sizes = C.cluster_sizes(_labels(spark, folder)).transform(keep)
+    files.write_json_document(C.cluster_summary(sizes), fresh_work_dir(spark, "cluster-summary"))
+    return sizes
 
 
 def cross_channel_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ result as a DataFrame read back from what it wrote (or computed alongside it).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) ->
     summary = R.threat_analysis_of(analysed)
     report = R.threat_report_of(analysed, as_of)
     report_path = files.write_json_document(report, f"{out_dir}/report")
+    summary_path = files.write_json_document(summary, f"{out_dir}/summary")
     timeline_path = f"{out_dir}/timeline"
     A.daily_threat_timeline(analysed).write.parquet(timeline_path)
     docs = prepared.select("batch_file", "row_no", "clean_text")
@@ -67,20 +69,20 @@ def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) ->
     result = prepared.join(labels, keys).select(
         *keys, "ts", "channel_name", "compound", "threat_level", "cluster",
         F.size("urls").alias("urls"), F.size("ips").alias("ips"), F.size("hashes").alias("hashes"))
-    return {"messages": result, "summary": summary, "report": report_path,
+    return {"messages": result, "summary": summary_path, "report": report_path,
             "timeline": timeline_path}
 
 
 def export(batches: DataFrame, report: DataFrame, out_dir: str, as_of: str,
-           source_name: str = S.DEFAULT_SOURCE_NAME, max_objects: int = 10_000) -> dict:
-    """Turn collector rows and their threat report into STIX objects and write the bundle(s).
+           source_name: str = S.DEFAULT_SOURCE_NAME) -> dict:
+    """Turn collector rows and their threat report into STIX objects and write them as one bundle.
 
     Rows with invalid dates are set aside and counted. Returns one row per exported object.
     """
     rejected = S.rejected_rows(batches).count()
     objects = S.stix_objects(batches, report, as_of, source_name).transform(keep)
-    bundles = S.stix_bundles(objects, max_objects)
-    bundle_path = files.write_bundles(bundles, out_dir)
+    bundle_id = f"bundle--{uuid.uuid5(uuid.NAMESPACE_URL, source_name + '|' + as_of)}"
+    bundle_path = files.write_bundle_document(objects, bundle_id, out_dir)
     js = F.col("json")
     table = objects.select(
         F.col("type").alias("object_type"), "name",

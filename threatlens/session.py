@@ -16,9 +16,15 @@ JOB_CONF = {
 }
 
 
-def build_session(master: str = "local[8]", app: str = "threatlens", shuffle_partitions: int = 8,
+def build_session(master: str = "local[8]", app: str = "threatlens", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured for the jobs; the UI stays off."""
+    """Create (or reuse) a session configured for the jobs; the UI stays off.
+
+    Without ``shuffle_partitions``, a local session shuffles into 8 partitions and a cluster keeps
+    its own setting.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(JOB_CONF)
     conf.update({
@@ -28,9 +34,10 @@ def build_session(master: str = "local[8]", app: str = "threatlens", shuffle_par
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.retainedJobs": "50",
         "spark.ui.retainedStages": "50",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     })
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)

@@ -33,7 +33,6 @@ CSV_READ_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escap
                     "encoding": "UTF-8", "ignoreCorruptFiles": "true",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "PERMISSIVE"}
-MAX_CSV_COLUMNS = 16
 
 
 def _snapshot_name() -> str:
@@ -88,7 +87,9 @@ def consolidate(batches: DataFrame, root: str) -> str:
     invalid dates), as a new snapshot that replaces earlier ones for readers."""
     path = f"{root.rstrip('/')}/{_snapshot_name()}"
     day = F.to_date(dates.parse_collector_date("date"))
-    batches.withColumn("day", day).repartition("day").write.partitionBy("day").parquet(path)
+    # Days of usual size get one file; the rebalance splits a day that holds much of the data.
+    (batches.withColumn("day", day).hint("rebalance", "day")
+     .write.partitionBy("day").parquet(path))
     return path
 
 
@@ -125,6 +126,16 @@ def write_message_batches(enriched: DataFrame, root: str, batch_size: int = 100)
     return path
 
 
+def _widest_header(spark: SparkSession, root: str) -> int:
+    """The largest number of fields in the first line of any CSV file under ``root``."""
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+             .option("ignoreCorruptFiles", "true").text(root)
+             .select(F.col("_metadata.file_path").alias("file"), "value",
+                     F.monotonically_increasing_id().alias("seq")))
+    first = lines.groupBy("file").agg(F.min_by("value", "seq").alias("header"))
+    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
 def read_message_batches(spark: SparkSession, root: str, pattern: str = "**/*.csv",
                          with_file: bool = True) -> DataFrame:
     """Read every batch CSV under ``root`` into one table, aligning columns by header name.
@@ -135,7 +146,7 @@ def read_message_batches(spark: SparkSession, root: str, pattern: str = "**/*.cs
     without a column line up (a missing column is null). Files whose header lacks a Message
     column, or that cannot be read, give no rows; ``unreadable_batch_files`` lists them.
     """
-    cols = [f"_c{i}" for i in range(MAX_CSV_COLUMNS)]
+    cols = [f"_c{i}" for i in range(_widest_header(spark, root))]
     schema = ", ".join(f"{c} string" for c in cols)
     raw = (spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.csv").schema(schema).csv(root)
@@ -194,6 +205,23 @@ def write_bundles(bundles: DataFrame, root: str) -> str:
     return path
 
 
+def write_bundle_document(objects: DataFrame, bundle_id: str, root: str) -> str:
+    """Write all objects as one STIX bundle, an object a line, whatever their number.
+
+    The part files of the new folder hold the lines in order: read one after another they are a
+    single JSON document, and no row holds more than one object.
+    """
+    path = f"{root.rstrip('/')}/bundle-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    spark = objects.sparkSession
+    first = objects.agg(F.min("id")).first()[0]
+    lines = objects.select(F.lit(1).alias("part"), "id", F.concat(
+        F.when(F.col("id") == F.lit(first), "").otherwise(","), "json").alias("value"))
+    head = f'{{"type":"bundle","id":"{bundle_id}","objects":['
+    ends = spark.createDataFrame([(0, "", head), (2, "", "]}")], lines.schema)
+    lines.unionByName(ends).orderBy("part", "id").select("value").write.text(path)
+    return path
+
+
 def read_bundle_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per bundle line: its id, object count and whether it parses as a bundle."""
     schema = "type string, id string, objects array<string>"

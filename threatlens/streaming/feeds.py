@@ -10,8 +10,10 @@ rows:
   micro-batch's updated groups with their batch id; ``read_rollup`` keeps the newest version of
   each group, so a re-executed batch only rewrites identical rows.
 
-"First arrival" dedup uses the state store keyed by message (``dropDuplicates``); it assumes
-the source delivers a message's fetches in arrival order, as an append-only landing area does.
+"First arrival" means the earliest fetch: each micro-batch first keeps the earliest of its own
+fetches of a message, and the state store (``dropDuplicates``) then drops messages of earlier
+batches. So the result does not depend on how many files a trigger takes, as long as a later batch
+brings no earlier fetch, as with an append-only landing area.
 """
 
 from __future__ import annotations
@@ -33,8 +35,25 @@ CURSOR_BROADCAST_ROWS = 1_000_000
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Keep only the first arrival of each message (one state entry per message key)."""
-    return stream.dropDuplicates(KEY)
+    """Keep only the earliest fetch of each message (one state entry per message key)."""
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stream.schema)
+
+    def earliest(batches):
+        import pyarrow as pa
+
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]) if held is not None else table
+            table = table.sort_by([("fetched_at", "ascending")])
+            places = table.select(["channel", "message_id"]).append_column("at", pa.array(range(len(table))))
+            first = places.group_by(["channel", "message_id"], use_threads=False).aggregate([("at", "min")])
+            held = table.take(first["at_min"])
+        if held is not None:
+            yield from held.to_batches()
+
+    # A micro-batch's rows of one message meet in one partition, and only its messages are held.
+    return stream.repartition(*KEY).mapInArrow(earliest, schema).dropDuplicates(KEY)
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -84,7 +103,7 @@ def stix_feed_stream(stream: DataFrame, watched_keys: DataFrame, cursor: DataFra
     """
     fresh = first_arrivals(stream)
     keys = broadcast_if_small(watched_keys, CONFIG_ROWS_LIMIT)
-    watched = fresh.join(keys, F.lower(fresh["channel"]) == keys["key"], "left_semi")
+    watched = fresh.join(keys, CH.handle_key(fresh["channel"]) == keys["key"], "left_semi")
     # The cursor holds one row per channel; it is broadcast only while its row count is small.
     cur = broadcast_if_small(cursor.select("channel", "last_ts"), CURSOR_BROADCAST_ROWS)
     new = (watched.join(cur, "channel", "left")
