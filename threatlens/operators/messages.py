@@ -149,12 +149,12 @@ def prepare_messages(batches: DataFrame, lexicon: DataFrame,
     indicators (full URLs, unvalidated IPv4, hashes in text order) and sentiment (against
     ``lexicon``, the base lexicon in the analyser) are recomputed from the raw message.
     """
-    kept = conform_schema(parse_message_dates(batches)).withColumn("_raw", F.col("message"))
+    kept = conform_schema(parse_message_dates(batches)).withColumn("raw_message", F.col("message"))
     df = normalize_text_fields(kept)
     df = df.withColumn("clean_text", text.clean_text("message"))
     scored = sentiment.score_frame(df, lexicon, list(key_cols), "message")
     return scored.select(
-        *key_cols, "ts", "sender_id", F.col("_raw").alias("message"), "channel_name",
+        *key_cols, "ts", "sender_id", F.col("raw_message").alias("message"), "channel_name",
         "affiliated_channel", "clean_text",
         iocs.full_urls("message").alias("urls"),
         iocs.ipv4_candidates("message").alias("ips"),
