@@ -26,7 +26,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 WORDS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 1 << 20
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 """A Python worker remembers the tokens of at most this many words."""
 
 ENCODE = """
@@ -79,6 +79,7 @@ class Codec:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.opens_word = np.zeros(max(self.ranks.values()) + 1, bool)
         self.opens_word[[rank for token, rank in self.ranks.items() if token[:1].isspace()]] = True
+        self.numbers = list(range(len(self.opens_word)))  # shared by all remembered words
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _fill(self, name: str, **columns: pa.Array) -> None:
@@ -98,7 +99,7 @@ class Codec:
             self.database.register("start", pa.table({
                 "key": _keys(np.array([len(r) for r in part])), "id": self.single[np.frombuffer(b"".join(part), np.uint8)]}))
             found = self.database.sql(ENCODE).to_arrow_table()
-            ids = found["id"].to_pylist()
+            ids = [self.numbers[i] for i in found["id"].to_pylist()]
             cuts = np.searchsorted(found["word"].to_numpy(), np.arange(len(part) + 1)).tolist()
             for i, word in enumerate(words[start:end]):
                 self.known[word] = tuple(ids[cuts[i] : cuts[i + 1]])

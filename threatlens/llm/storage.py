@@ -19,7 +19,12 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
                 schema: str) -> DataFrame:
     """``mapInArrow`` with this package at hand on every executor."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()  # the worker process waits for other tasks
+
+    return df.mapInArrow(tidy, schema)
 
 
 def read_file(path: str) -> bytes:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 """Texts are hashed in chunks of about this many bytes (a longer text is a chunk of its own)."""
 
 WORD_RUNS = np.ones(256, np.uint8)
