@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import duckdb
@@ -26,8 +27,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 WORDS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 1 << 20
-KNOWN_WORDS = 200_000
-"""A Python worker remembers the tokens of at most this many words."""
+ROWS_AT_ONCE = 500
+KNOWN_WORDS = 400_000
+"""A task remembers the tokens of at most this many words."""
 
 ENCODE = """
 WITH RECURSIVE steps(key, id, live) AS (
@@ -145,16 +147,15 @@ class Codec:
 
 
 PATTERN = regex.compile(SPLIT)
-_codecs: dict[int, Codec] = {}
 
 
-def _codec(ranks_file: bytes) -> Codec:
-    """This worker's codec for a rank file; only the latest is kept."""
-    key = hash(ranks_file)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(ranks_file)
-    return _codecs[key]
+@contextmanager
+def _codec(ranks_file: bytes) -> Iterator[Codec]:
+    """A codec for one task; its memory is free again when the task ends."""
+    codec = Codec(ranks_file)
+    yield codec
+    codec.database.close()
+    codec.known.clear()
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -165,9 +166,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
-        for batch in batches:
-            for part in chunks(batch):
+        with _codec(ranks.value) as codec:
+            for part in chain.from_iterable(map(chunks, batches)):
                 found = codec.encode(part.column("text").fill_null("").to_pylist())
                 offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
@@ -182,11 +182,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks.value)
-        for batch in batches:
-            step = 500
-            for start in range(0, batch.num_rows, step):
-                part = batch.slice(start, step)
+        with _codec(ranks.value) as codec:
+            for part in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
                 ids = part.column("ids")
                 lengths = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 found = codec.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
