@@ -45,7 +45,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``doc_id``, its token ``ids``, their number, and the ``text`` that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    # Written in between, so that an executor runs one Python process a task and not two.
+    decoded = bpe.decode(written(bpe.encode(docs, ranks), "token-ids"), ranks)
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.decode("bytes", "UTF-8").alias("text"))
 
 
