@@ -27,7 +27,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 WORDS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 1 << 20
-ROWS_AT_ONCE = 500
+TOKENS_AT_ONCE = 1 << 20
+"""Texts are decoded in runs of about this many tokens (a longer text is a run of its own)."""
 KNOWN_WORDS = 400_000
 """A task remembers the tokens of at most this many words."""
 
@@ -81,8 +82,18 @@ class Codec:
         self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.opens_word = np.zeros(max(self.ranks.values()) + 1, bool)
         self.opens_word[[rank for token, rank in self.ranks.items() if token[:1].isspace()]] = True
-        self.numbers = list(range(len(self.opens_word)))  # shared by all remembered words
-        self.known: dict[str, tuple[int, ...]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        """Number of each word met; word i has the tokens ids[bounds[i]:bounds[i + 1]]."""
+        self.ids = np.empty(0, np.int32)
+        self.bounds = np.zeros(1, np.int64)
+
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
 
     def _fill(self, name: str, **columns: pa.Array) -> None:
         self.database.register("rows", pa.table(columns))
@@ -101,34 +112,33 @@ class Codec:
             self.database.register("start", pa.table({
                 "key": _keys(np.array([len(r) for r in part])), "id": self.single[np.frombuffer(b"".join(part), np.uint8)]}))
             found = self.database.sql(ENCODE).to_arrow_table()
-            ids = [self.numbers[i] for i in found["id"].to_pylist()]
-            cuts = np.searchsorted(found["word"].to_numpy(), np.arange(len(part) + 1)).tolist()
-            for i, word in enumerate(words[start:end]):
-                self.known[word] = tuple(ids[cuts[i] : cuts[i + 1]])
+            lengths = np.bincount(found["word"].to_numpy(), minlength=len(part))
+            self._remember(words[start:end], found["id"].to_numpy(), lengths)
             start = end
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and the offset of each text's."""
         split = [PATTERN.findall(text) for text in texts]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        fresh = []
-        for word in set(chain.from_iterable(split)).difference(self.known):
-            rank = self.ranks.get(word.encode())
-            if rank is None:
-                fresh.append(word)
-            else:
-                self.known[word] = (rank,)
-        self._learn(fresh)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
-
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+            self._forget()
+        fresh = {word: self.ranks.get(word.encode()) for word in set(chain.from_iterable(split)).difference(self.known)}
+        single = [word for word, rank in fresh.items() if rank is not None]
+        self._remember(single, np.array([fresh[word] for word in single], np.int32), np.ones(len(single), np.int64))
+        self._learn([word for word, rank in fresh.items() if rank is None])
+        ends = np.cumsum([0, *map(len, split)])
+        number = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, ends[-1])
+        start = self.bounds[number]
+        offsets = np.concatenate([[0], np.cumsum(self.bounds[number + 1] - start)])
+        at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], np.diff(offsets))
+        return self.ids[at], offsets[ends]
+
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Bytes of each run ids[offsets[i]:offsets[i + 1]].
 
         Runs are cut where a token begins with white space, and equal pieces are decoded once.
         """
         if not len(ids):
-            return [b""] * (len(offsets) - 1)
+            return pa.array([b""] * (len(offsets) - 1), pa.binary())
         opens = self.opens_word[ids]
         opens[offsets[:-1][np.diff(offsets) > 0]] = True
         starts = np.flatnonzero(opens)
@@ -140,10 +150,10 @@ class Codec:
         keys = _keys(lengths[first])
         at = (keys & 0xFFFFFFFF) + np.repeat(starts[first], lengths[first])
         self.database.register("tokens", pa.table({"key": keys, "id": ids[at]}))
-        pieces = self.database.sql(DECODE).to_arrow_table()["bytes"].to_pylist()
-        laid = [pieces[i] for i in piece.tolist()]
-        cuts = np.searchsorted(starts, offsets).tolist()
-        return [b"".join(laid[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+        pieces = self.database.sql(DECODE).to_arrow_table()["bytes"].combine_chunks().cast(pa.large_binary())
+        laid = pieces.take(pa.array(piece))
+        cuts = np.frombuffer(laid.buffers()[1], np.int64)[np.searchsorted(starts, offsets)]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), laid.buffers()[2]]).cast(pa.binary())
 
 
 PATTERN = regex.compile(SPLIT)
@@ -155,7 +165,7 @@ def _codec(ranks_file: bytes) -> Iterator[Codec]:
     codec = Codec(ranks_file)
     yield codec
     codec.database.close()
-    codec.known.clear()
+    codec._forget()
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -168,26 +178,31 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _codec(ranks.value) as codec:
             for part in chain.from_iterable(map(chunks, batches)):
-                found = codec.encode(part.column("text").fill_null("").to_pylist())
-                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
+                found, offsets = codec.encode(part.column("text").fill_null("").to_pylist())
+                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), found)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     texts = docs.select("doc_id", F.col("text").cast("string"))
     return map_batches(texts, encoded, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = batch.column("ids").value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    edges = np.flatnonzero(np.diff(np.cumsum(lengths) // TOKENS_AT_ONCE, prepend=-1, append=-1))
+    return (batch.slice(start, end - start) for start, end in zip(edges, edges[1:], strict=False))
+
+
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """All columns of ``encoded`` and ``bytes``, what its ``ids`` stand for; null ids give none."""
     ranks = encoded.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _codec(ranks.value) as codec:
-            for part in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
+            for part in chain.from_iterable(map(_runs, batches)):
                 ids = part.column("ids")
                 lengths = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
                 found = codec.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], [*part.schema.names, "bytes"])
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "bytes"])
 
     kept = encoded.drop("bytes")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
