@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding by recursive queries, and decoding by ordered aggregation.
 
-Each task keeps a DuckDB database with the merge table. The words of its texts stand there as rows
+Each worker keeps a DuckDB database with the merge table. The words of its texts stand there as rows
 of (position, token); a recursive query joins neighbours with the merge table and contracts each
 word's leftmost pair of least rank, until no word has a pair left.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import lru_cache
 from itertools import chain
 
 import duckdb
@@ -30,7 +30,7 @@ BYTES_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 1 << 20
 """Texts are decoded in runs of about this many tokens (a longer text is a run of its own)."""
 KNOWN_WORDS = 400_000
-"""A task remembers the tokens of at most this many words."""
+"""A worker remembers the tokens of at most this many words."""
 
 ENCODE = """
 WITH RECURSIVE steps(key, id, live) AS (
@@ -159,13 +159,10 @@ class Codec:
 PATTERN = regex.compile(SPLIT)
 
 
-@contextmanager
-def _codec(ranks_file: bytes) -> Iterator[Codec]:
-    """A codec for one task; its memory is free again when the task ends."""
-    codec = Codec(ranks_file)
-    yield codec
-    codec.database.close()
-    codec._forget()
+@lru_cache(maxsize=1)
+def _codec(ranks_file: bytes) -> Codec:
+    """The codec of a worker process, which its tasks share one after another."""
+    return Codec(ranks_file)
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -176,11 +173,11 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ranks = docs.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _codec(ranks.value) as codec:
-            for part in chain.from_iterable(map(chunks, batches)):
-                found, offsets = codec.encode(part.column("text").fill_null("").to_pylist())
-                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), found)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+        codec = _codec(ranks.value)
+        for part in chain.from_iterable(map(chunks, batches)):
+            found, offsets = codec.encode(part.column("text").fill_null("").to_pylist())
+            ids = pa.ListArray.from_arrays(offsets.astype(np.int32), found)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     texts = docs.select("doc_id", F.col("text").cast("string"))
     return map_batches(texts, encoded, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -197,12 +194,12 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_file(ranks_path))
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _codec(ranks.value) as codec:
-            for part in chain.from_iterable(map(_runs, batches)):
-                ids = part.column("ids")
-                lengths = np.nan_to_num(ids.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-                found = codec.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
-                yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "bytes"])
+        codec = _codec(ranks.value)
+        for part in chain.from_iterable(map(_runs, batches)):
+            ids = part.column("ids")
+            lengths = ids.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+            found = codec.decode(ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)]))
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "bytes"])
 
     kept = encoded.drop("bytes")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
