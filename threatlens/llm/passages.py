@@ -234,7 +234,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sampled = written(seeds(docs), "seeds")
     first = sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     origin = first.where(F.col("first.doc_id") < F.col("last")).select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
-    shared = sampled.join(origin, "seed").where(F.col("doc_id") > F.col("source_id")).select("doc_id", "source_id", "at", "source_at")
+    # Written, so that the join has a plain shuffle on either side and Spark can split a common seed's.
+    shared = sampled.join(written(origin, "first-places"), "seed").where(F.col("doc_id") > F.col("source_id")).select("doc_id", "source_id", "at", "source_at")
     parts = written(_aligned(written(_chained(shared), "chains"), docs), "aligned-chains")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
