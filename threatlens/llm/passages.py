@@ -111,7 +111,37 @@ def chains(matches: list[tuple[int, int]]) -> list[list[Segment]]:
     return found
 
 
+def bundles(found: list[list[Segment]]) -> Iterator[tuple[list[int], list[list[Segment]]]]:
+    """Chains of two documents that overlap in both, as in runs of one word, with the words they
+    span: begin and end in the document, begin and end in the source."""
+    span, together = [0, 0, 0, 0], []
+    for chain in sorted(found):
+        (at, place, _), (last, last_place, n) = chain[0], chain[-1]
+        if together and at < span[1] and place < span[3] and last_place + n > span[2]:
+            span = [span[0], max(span[1], last + n), min(span[2], place), max(span[3], last_place + n)]
+            together.append(chain)
+        else:
+            if together:
+                yield span, together
+            span, together = [at, last + n, place, last_place + n], [chain]
+    if together:
+        yield span, together
+
+
+def joined(parts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans (begin, end) with those that touch made one."""
+    found: list[tuple[int, int]] = []
+    for start, end in sorted(parts):
+        if found and start <= found[-1][1]:
+            found[-1] = found[-1][0], max(found[-1][1], end)
+        else:
+            found.append((start, end))
+    return found
+
+
 def _chained(shared: DataFrame) -> DataFrame:
+    """``doc_id``, ``source_id``, the ``span`` of a bundle of chains, their ``segments`` in a row, and
+    the ``sizes`` of the chains in segments."""
     def chain_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, matches = None, []
         for batch in _and_end(batches):
@@ -119,17 +149,19 @@ def _chained(shared: DataFrame) -> DataFrame:
             rows = zip(*(c.to_pylist() for c in batch.columns), strict=True) if batch else [(None,) * 4]
             for doc, source, at, source_at in rows:
                 if (doc, source) != now:
-                    found += [(*now, c) for c in chains(matches)] if matches else []
+                    found += [(*now, *b) for b in bundles(chains(matches))] if matches else []
                     now, matches = (doc, source), []
                 if doc is not None:
                     matches.append((at, source_at))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array([f[0] for f in found], pa.int64()), "source_id": pa.array([f[1] for f in found], pa.int64()),
-                "segments": pa.array([[x for s in f[2] for x in s] for f in found], pa.list_(pa.int32()))})
+                "span": pa.array([f[2] for f in found], pa.list_(pa.int32())),
+                "segments": pa.array([[x for c in f[3] for s in c for x in s] for f in found], pa.list_(pa.int32())),
+                "sizes": pa.array([[len(c) for c in f[3]] for f in found], pa.list_(pa.int32()))})
 
     keys = ["doc_id", "source_id"]
     return map_batches(shared.repartition(*keys).sortWithinPartitions(*keys, "at", "source_at"), chain_documents,
-                       "doc_id long, source_id long, segments array<int>")
+                       "doc_id long, source_id long, span array<int>, segments array<int>, sizes array<int>")
 
 
 def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -194,28 +226,32 @@ def _word_lists(docs: DataFrame, needed: DataFrame) -> DataFrame:
 def _aligned(chained: DataFrame, docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source_id``, ``start`` and ``end`` (word numbers) of chains that are alike."""
     lists = written(_word_lists(docs, chained.select(F.explode(F.array("doc_id", "source_id")).alias("id")).distinct()), "word-lists")
-    size = F.size("segments")
 
-    def region(place: int) -> tuple:
-        first = F.greatest(F.col("segments")[place] - FLANK, F.lit(0))
-        return first, F.slice("words", first + 1, F.element_at("segments", size - 2 + place) + F.element_at("segments", -1) + FLANK - first)
+    def region(side: int) -> tuple:
+        first = F.greatest(F.col("span")[side] - FLANK, F.lit(0))
+        return first, F.slice("words", first + 1, F.col("span")[side + 1] + FLANK - first)
 
-    # element_at counts from 1: the last segment's places are at size - 2 and size - 1.
-    own, other = region(0), region(1)
+    own, other = region(0), region(2)
     both = (chained.join(lists.withColumnRenamed("id", "doc_id"), "doc_id")
-            .select("doc_id", "source_id", "segments", own[0].alias("text_from"), own[1].alias("text"))
+            .select(*chained.columns, own[0].alias("text_from"), own[1].alias("text"))
             .join(lists.withColumnRenamed("id", "source_id"), "source_id")
-            .select("doc_id", "source_id", "segments", "text_from", "text", other[0].alias("source_from"), other[1].alias("source")))
+            .select("doc_id", "source_id", "segments", "sizes", "text_from", "text", other[0].alias("source_from"), other[1].alias("source")))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, origin, flat, text_from, text, source_from, source in zip(*batch.columns, strict=True):
-                start, shift = text_from.as_py(), source_from.as_py()
-                places = flat.values.to_numpy().reshape(-1, 3) - [start, shift, 0]
-                first, last, matched = align(text.values.to_numpy(), source.values.to_numpy(), [tuple(p) for p in places.tolist()])
-                if matched >= SIMILAR * (last - first):
-                    found.append((doc.as_py(), origin.as_py(), first + start, last + start))
+            for doc, origin, flat, sizes, text_from, text, source_from, source in zip(*batch.columns, strict=True):
+                begin = np.array([text_from.as_py(), source_from.as_py(), 0])
+                ours, theirs = text.values.to_numpy(), source.values.to_numpy()
+                places = flat.values.to_numpy().reshape(-1, 3) - begin
+                parts = []
+                for chain in np.split(places, np.cumsum(sizes.values.to_numpy())[:-1]):
+                    near = np.maximum(chain[0] - FLANK, 0) * [1, 1, 0]
+                    to = chain[-1] + chain[-1][2] + FLANK
+                    first, last, matched = align(ours[near[0] : to[0]], theirs[near[1] : to[1]], [tuple(p) for p in (chain - near).tolist()])
+                    if matched >= SIMILAR * (last - first):
+                        parts.append((int(first + near[0] + begin[0]), int(last + near[0] + begin[0])))
+                found += [(doc.as_py(), origin.as_py(), *part) for part in joined(parts)]
             columns = zip(*found, strict=True) if found else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 2, strict=True)],
                                              ["doc_id", "source_id", "start", "end"])
