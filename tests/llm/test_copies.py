@@ -75,6 +75,13 @@ def test_repeated_passages(documents):
     assert {i: left[i].text for i in (1, 5, 6, 7)} == {i: dict(rows)[i] for i in (1, 5, 6, 7)}
 
 
+def test_passages_around_a_replaced_paragraph(documents):
+    head, tail = prose(60), prose(60)
+    rows = [(1, " ".join(head + prose(50) + tail)), (2, " ".join(head + prose(50) + tail))]
+    found = passages.repeated_passages(documents(rows)).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(2, 0, 60), (2, 110, 170)]
+
+
 def test_passages_of_an_empty_table(documents):
     assert passages.repeated_passages(documents([])).count() == 0
 

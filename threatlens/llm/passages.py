@@ -21,7 +21,6 @@ SEED = 8
 SPREAD = 16
 """The least hash of every 16 neighbouring seeds is kept, so a shared run of 23 words has one."""
 PASSAGE = 50
-SIMILAR = 0.8
 GAP = 0.25
 """What each word skipped on either side takes from a chain's score, in matched words."""
 FLANK = SEED + SPREAD
@@ -169,20 +168,39 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _extent(match: np.ndarray) -> int:
-    """How far to go along `match`: to where matched words most outweigh four times the others."""
-    if not len(match):
-        return 0
-    score = np.cumsum(np.where(match, 1, -4))
-    best = int(score.argmax())
-    return best + 1 if score[best] > 0 else 0
+def alike(match: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Spans of `least` words or more of which four in five match, the longest first.
+
+    Ends that match in less than one word of three are left off; what stands beside a span is
+    searched on its own.
+    """
+    found, left = [], [(0, len(match))]
+    while left:
+        begin, end = left.pop()
+        if end - begin < least:
+            continue
+        score = np.concatenate([[0], np.cumsum(np.where(match[begin:end], 1, -4))])
+        ahead = np.maximum.accumulate(score[::-1])
+        furthest = len(score) - 1 - np.searchsorted(ahead, score)
+        first = int((furthest - np.arange(len(score))).argmax())
+        last = int(furthest[first])
+        if last - first < least:
+            continue
+        dense = np.concatenate([[0], np.cumsum(np.where(match[begin + first : begin + last], 2, -1))])
+        stop = len(dense) - 1 - int(dense[::-1].argmax())
+        start = int(dense[: stop + 1].argmin())
+        start, stop = begin + first + start, begin + first + stop
+        if stop - start >= least:
+            found.append((start, stop))
+        left += [(begin, start), (stop, end)]
+    return found
 
 
-def align(text: np.ndarray, source: np.ndarray, segments: list[Segment]) -> tuple[int, int, int]:
-    """First and last word (exclusive) of the document's side of a chain, and how many words match.
+def align(text: np.ndarray, source: np.ndarray, segments: list[Segment]) -> np.ndarray:
+    """Which words of the document's side of a chain, and of what stands around it, match.
 
     Between two segments the alignment keeps to the first one's offset up to the best place for a
-    change to the second one's; past the ends it goes on while most words match.
+    change to the second one's; past the ends it keeps to the offset of the last segment there.
     """
     def same(begin: int, end: int, shift: int) -> np.ndarray:
         low, high = max(begin, -shift, 0), min(end, len(source) - shift, len(text))
@@ -192,19 +210,17 @@ def align(text: np.ndarray, source: np.ndarray, segments: list[Segment]) -> tupl
         return found
 
     at, place, _ = segments[0]
-    first = at - _extent(same(0, at, place - at)[::-1])
-    matched = int(same(first, at, place - at).sum())
+    match = [same(0, at, place - at)]
     for (at, place, n), after in zip(segments, [*segments[1:], None], strict=True):
-        matched += int(same(at, at + n, place - at).sum())
+        match.append(same(at, at + n, place - at))
         end = at + n
         if after is None:
-            more = same(end, len(text), place - at)
-            last = end + _extent(more)
-            matched += int(more[: last - end].sum())
+            match.append(same(end, len(text), place - at))
         elif after[0] > end:
             ours, theirs = same(end, after[0], place - at), same(end, after[0], after[1] - after[0])
-            matched += int((np.concatenate([[0], np.cumsum(ours)]) + np.concatenate([np.cumsum(theirs[::-1])[::-1], [0]])).max())
-    return first, last, matched
+            change = int((np.concatenate([[0], np.cumsum(ours)]) + np.concatenate([np.cumsum(theirs[::-1])[::-1], [0]])).argmax())
+            match += [ours[:change], theirs[change:]]
+    return np.concatenate(match)
 
 
 def _word_lists(docs: DataFrame, needed: DataFrame) -> DataFrame:
@@ -224,7 +240,7 @@ def _word_lists(docs: DataFrame, needed: DataFrame) -> DataFrame:
 
 
 def _aligned(chained: DataFrame, docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source_id``, ``start`` and ``end`` (word numbers) of chains that are alike."""
+    """``doc_id``, ``source_id``, ``start`` and ``end`` (word numbers) of what is alike in chains."""
     lists = written(_word_lists(docs, chained.select(F.explode(F.array("doc_id", "source_id")).alias("id")).distinct()), "word-lists")
 
     def region(side: int) -> tuple:
@@ -248,9 +264,8 @@ def _aligned(chained: DataFrame, docs: DataFrame) -> DataFrame:
                 for chain in np.split(places, np.cumsum(sizes.values.to_numpy())[:-1]):
                     near = np.maximum(chain[0] - FLANK, 0) * [1, 1, 0]
                     to = chain[-1] + chain[-1][2] + FLANK
-                    first, last, matched = align(ours[near[0] : to[0]], theirs[near[1] : to[1]], [tuple(p) for p in (chain - near).tolist()])
-                    if matched >= SIMILAR * (last - first):
-                        parts.append((int(first + near[0] + begin[0]), int(last + near[0] + begin[0])))
+                    match = align(ours[near[0] : to[0]], theirs[near[1] : to[1]], [tuple(p) for p in (chain - near).tolist()])
+                    parts += [(int(first + near[0] + begin[0]), int(last + near[0] + begin[0])) for first, last in alike(match, SEED)]
                 found += [(doc.as_py(), origin.as_py(), *part) for part in joined(parts)]
             columns = zip(*found, strict=True) if found else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 2, strict=True)],
