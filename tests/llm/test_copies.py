@@ -82,6 +82,19 @@ def test_passages_around_a_replaced_paragraph(documents):
     assert sorted((r.doc_id, r.start, r.end) for r in found) == [(2, 0, 60), (2, 110, 170)]
 
 
+def test_passages_with_a_fifth_of_the_words_changed(documents):
+    rows = []
+    for i in range(60):
+        passage = prose(50)
+        changed = list(passage)
+        for at in range(2, 50, 5) if i % 2 else PICK.sample(range(2, 48), 10):
+            changed[at] = "changed"
+        rows += [(i, " ".join(prose(20) + passage + prose(20))), (100 + i, " ".join(prose(30) + changed + prose(20)))]
+    found = {r.doc_id: r for r in passages.repeated_passages(documents(rows)).collect()}
+    assert all(r.source_ids == [i - 100] and abs(r.start - 30) <= 3 and abs(r.end - 80) <= 3 for i, r in found.items())
+    assert len(found) >= 57
+
+
 def test_passages_of_an_empty_table(documents):
     assert passages.repeated_passages(documents([])).count() == 0
 

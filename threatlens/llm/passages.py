@@ -1,6 +1,6 @@
 """Repeated passages: long runs of words that a document shares with an earlier one, edits allowed.
 
-Sampled runs of eight words are seeds. Each seed joins its occurrences to the first document that has
+Sampled groups of five words are seeds. Each seed joins its occurrences to the first document that has
 it, so work grows with the text and not with the number of pairs. The matches of two documents are
 chained in order with a cost for gaps, and the chains are aligned word by word.
 """
@@ -15,46 +15,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threatlens.llm.storage import key_filter, map_batches, may_hold, written
-from threatlens.llm.words import chunks, shingles, words
-
-SEED = 8
-SPREAD = 16
-"""The least hash of every 16 neighbouring seeds is kept, so a shared run of 23 words has one."""
+from threatlens.llm.words import chunks, mix, words
+
+PICKED = (0, 1, 2, 4, 7)
+"""A seed is these five of eight words, so that single changed words leave some seeds whole."""
+SEED = PICKED[-1] + 1
+"""Seeds begin at every other word, chosen by the word's hash. Of passages of 50 words with ten
+changed at random, 1 in 2,000 has no seed left; with every fifth changed, 1 in 300."""
+NEAR = 16
+"""Matches at the same offset up to this many words apart are one segment."""
 PASSAGE = 50
 GAP = 0.25
 """What each word skipped on either side takes from a chain's score, in matched words."""
-FLANK = SEED + SPREAD
-"""Alignment looks this many words beyond a chain's ends."""
+FLANK = 64
+"""Alignment looks this many words beyond a chain's ends, so one seed is enough for a passage."""
 
 Segment = tuple[int, int, int]
 """Matched words: place in the document, place in the source, number."""
 
 
-def _slide(values: np.ndarray, best: np.ufunc) -> np.ndarray:
-    """The best of SPREAD neighbours from each place on, by doubling."""
-    width = 1
-    while width < SPREAD:
-        values = best(values[:-width], values[width:])
-        width *= 2
-    return values
-
+def seeds(docs: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
+    """``seed``, ``doc_id`` and word number ``at`` of the seeds of each text; with a key filter
+    ``wanted``, of those that it may hold."""
+    table = None if wanted is None else docs.sparkSession.sparkContext.broadcast(wanted)
 
-def seeds(docs: DataFrame) -> DataFrame:
-    """``seed``, ``doc_id`` and word number ``at`` of the sampled runs of each text."""
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                runs, begin = shingles(words(part.column("text")), SEED)
-                edge = np.full(SPREAD - 1, np.iinfo(np.uint64).max)
-                least = _slide(np.concatenate([edge, runs, edge]), np.minimum)
-                keep = _slide(least, np.maximum)[: len(runs)] == runs
-                size = np.diff(begin)
-                keep &= np.repeat(size > PASSAGE - SEED, size)
+                of = words(part.column("text"))
+                count = max(len(of.hashes) - SEED + 1, 0)
+                value = np.zeros(count, np.uint64)
+                for offset in PICKED:
+                    value = mix(value + of.hashes[offset : offset + count])
+                size = np.diff(of.offsets)
+                left = np.repeat(of.offsets[1:], size)[:count] - np.arange(count)
+                keep = (of.hashes[:count] & np.uint64(1) == 0) & (left >= SEED) & (np.repeat(size, size)[:count] >= PASSAGE)
+                if table is not None:
+                    keep &= may_hold(table.value, value)
                 at = np.flatnonzero(keep)
                 row = np.repeat(np.arange(len(size)), size)[at]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(runs[at].view(np.int64)), part.column("doc_id").take(pa.array(row)),
-                    pa.array((at - begin[row]).astype(np.int32))], ["seed", "doc_id", "at"])
+                    pa.array(value[at].view(np.int64)), part.column("doc_id").take(pa.array(row)),
+                    pa.array((at - of.offsets[row]).astype(np.int32))], ["seed", "doc_id", "at"])
 
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return map_batches(texts, sampled, "seed long, doc_id long, at int")
@@ -71,7 +73,7 @@ def chains(matches: list[tuple[int, int]]) -> list[list[Segment]]:
     for at, source in matches:
         if segments:
             a, s, n = segments[-1]
-            if at - a == source - s and at <= a + n + SPREAD:
+            if at - a == source - s and at <= a + n + NEAR:
                 segments[-1] = a, s, at - a + SEED
                 continue
         segments.append((at, source, SEED))
@@ -282,11 +284,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     documents they come from. The first document that has a passage gets no row for it. Ids are
     whole numbers; rows without an id or with a short, empty or null text have no passages.
     """
-    sampled = written(seeds(docs), "seeds")
-    first = sampled.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-    origin = first.where(F.col("first.doc_id") < F.col("last")).select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at"))
+    first = seeds(docs).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     # Written, so that the join has a plain shuffle on either side and Spark can split a common seed's.
-    shared = sampled.join(written(origin, "first-places"), "seed").where(F.col("doc_id") > F.col("source_id")).select("doc_id", "source_id", "at", "source_at")
+    origin = written(first.where(F.col("first.doc_id") < F.col("last"))
+                     .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")), "first-places")
+    repeated = written(seeds(docs, key_filter(origin, F.col("seed"))), "seeds")
+    shared = repeated.join(origin, "seed").where(F.col("doc_id") > F.col("source_id")).select("doc_id", "source_id", "at", "source_at")
     parts = written(_aligned(written(_chained(shared), "chains"), docs), "aligned-chains")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
