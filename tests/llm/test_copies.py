@@ -95,6 +95,15 @@ def test_passages_with_a_fifth_of_the_words_changed(documents):
     assert len(found) >= 57
 
 
+def test_passages_have_one_source(documents):
+    lines = [prose(15) for _ in range(8)]
+    rows = [(i, " ".join(prose(30) + line + prose(30))) for i, line in enumerate(lines)]
+    rows.append((20, " ".join(prose(20) + sum(lines[:4], []) + prose(20))))  # no other document has these lines in a row
+    rows += [(i, " ".join(prose(i) + sum(lines[4:], []) + prose(20))) for i in (30, 31)]
+    found = passages.repeated_passages(documents(rows)).collect()
+    assert [(r.doc_id, r.start, r.end, r.source_ids) for r in found] == [(31, 31, 91, [30])]
+
+
 def test_passages_of_an_empty_table(documents):
     assert passages.repeated_passages(documents([])).count() == 0
 

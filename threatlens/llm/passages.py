@@ -1,7 +1,8 @@
 """Repeated passages: long runs of words that a document shares with an earlier one, edits allowed.
 
 Sampled groups of five words are seeds. Each seed joins its occurrences to the first document that has
-it, so work grows with the text and not with the number of pairs. The matches of two documents are
+it, and what this leaves open is joined by pairs of seeds, so work grows with the text and not with
+the number of pairs of documents. The matches of two documents are
 chained in order with a cost for gaps, and the chains are aligned word by word.
 """
 
@@ -30,6 +31,9 @@ GAP = 0.25
 FLANK = 64
 """Alignment looks this many words beyond a chain's ends, so one seed is enough for a passage."""
 
+APART = 24, PASSAGE - SEED
+"""Fewest and most words between two seeds that are looked up together."""
+
 Segment = tuple[int, int, int]
 """Matched words: place in the document, place in the source, number."""
 
@@ -276,12 +280,60 @@ def _aligned(chained: DataFrame, docs: DataFrame) -> DataFrame:
     return map_batches(both, compared, "doc_id long, source_id long, start int, end int")
 
 
+def _found(matches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Passages that a document shares with one other, from matches of the two."""
+    parts = written(_aligned(written(_chained(matches), "chains"), docs), "aligned-chains")
+    return parts.where(F.col("end") - F.col("start") >= PASSAGE)
+
+
+def _further(repeated: DataFrame, shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """Matches for seeds outside of ``passages``, with documents that are not the first to have them.
+
+    Where a text is put together from common lines, each line's first holder may be another document.
+    Two seeds that stand far apart in a passage lead to the first document that has both.
+    """
+    rows = shared.select("doc_id", "at", "seed", F.lit(0).alias("end")).unionByName(
+        passages.select("doc_id", F.col("start").alias("at"), F.lit(None).cast("long").alias("seed"), "end"))
+    before = Window.partitionBy("doc_id").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    outside = written(rows.withColumn("reached", F.max("end").over(before))
+                      .where(F.col("seed").isNotNull() & (F.col("at") + SEED > F.col("reached"))).select("doc_id", "at", "seed"), "seeds-outside")
+    holders = repeated.join(written(outside.select("seed").distinct(), "open-seeds"), "seed").join(
+        outside.select("doc_id", "at", F.lit(True).alias("outside")).distinct(), ["doc_id", "at"], "left")
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, places, found, free = (np.empty(0, t) for t in (np.int64, np.int64, np.int64, bool))
+        for batch in _and_end(batches):
+            if batch:
+                new = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "at", "seed", "outside")]
+                ids, places, found, free = (np.concatenate(c) for c in zip((ids, places, found, free), new, strict=True))
+            # Seeds at the end of a batch may have partners in the next one.
+            ready = len(ids) if batch is None else max(len(ids) - APART[1] - 1, 0)
+            columns = [[], [], [], []]
+            for step in range(1, APART[1] + 1):
+                i = np.arange(min(ready, len(ids) - step)) if len(ids) > step else np.empty(0, np.int64)
+                far = places[i + step] - places[i]
+                i = i[(ids[i + step] == ids[i]) & (far >= APART[0]) & (far <= APART[1])]
+                pair = mix(found[i].view(np.uint64) * np.uint64(3) + found[i + step].view(np.uint64))
+                for column, values in zip(columns, (pair.view(np.int64), ids[i], places[i], free[i] & free[i + step]), strict=True):
+                    column.append(values)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], ["pair", "doc_id", "at", "outside"])
+            ids, places, found, free = (c[ready:] for c in (ids, places, found, free))
+
+    sorted_rows = (holders.select("doc_id", F.col("at").cast("long"), "seed", F.coalesce("outside", F.lit(False)).alias("outside"))
+                   .repartition("doc_id").sortWithinPartitions("doc_id", "at"))
+    pairs = written(map_batches(sorted_rows, paired, "pair long, doc_id long, at long, outside boolean"), "seed-pairs")
+    first = (pairs.groupBy("pair").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+             .where(F.col("first.doc_id") < F.col("last")).select("pair", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")))
+    return (pairs.where("outside").join(written(first, "first-pairs"), "pair").where(F.col("doc_id") > F.col("source_id"))
+            .select("doc_id", "source_id", F.col("at").cast("int"), F.col("source_at").cast("int")).distinct())
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of 50 words or more that an earlier document (by id) has as well, four words in
     five alike: ``doc_id``, ``start`` and ``end`` (word numbers, end exclusive) and ``source_ids``.
 
-    Words are parted by white space and A-Z count as a-z. Passages that touch are one, whichever
-    documents they come from. The first document that has a passage gets no row for it. Ids are
+    Words are parted by white space and A-Z count as a-z. Each source has 50 words
+    or more of the passage on its own; such passages that touch are one. The first document that has a passage gets no row for it. Ids are
     whole numbers; rows without an id or with a short, empty or null text have no passages.
     """
     first = seeds(docs).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
@@ -289,14 +341,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     origin = written(first.where(F.col("first.doc_id") < F.col("last"))
                      .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")), "first-places")
     repeated = written(seeds(docs, key_filter(origin, F.col("seed"))), "seeds")
-    shared = repeated.join(origin, "seed").where(F.col("doc_id") > F.col("source_id")).select("doc_id", "source_id", "at", "source_at")
-    parts = written(_aligned(written(_chained(shared), "chains"), docs), "aligned-chains")
+    shared = repeated.join(origin, "seed").where(F.col("doc_id") > F.col("source_id"))
+    direct = _found(shared.select("doc_id", "source_id", "at", "source_at"), docs)
+    parts = direct.unionByName(_found(_further(repeated, shared, direct), docs))
     order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     number = F.sum(F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     return (parts.withColumn("reached", reached).withColumn("number", number).groupBy("doc_id", "number")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.array_sort(F.collect_set("source_id")).alias("source_ids"))
-            .where(F.col("end") - F.col("start") >= PASSAGE).drop("number"))
+            .drop("number"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
