@@ -66,6 +66,18 @@ def test_licenses(spark, documents):
     assert found == {(i, name) for i, name in enumerate(licenses.NOTICES)} | {(94, "MIT")}
 
 
+def test_licence_texts_and_file_headers(spark, documents):
+    templates = spark.createDataFrame([*licenses.NOTICES.items(), *licenses.TEXTS], "license string, text string")
+    header = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General
+        Public License as published by the Free Software Foundation, either version {} of the License, or (at your option)
+        any later version."""
+    rows = [(1, dict(licenses.TEXTS[1:2])["MIT"] + ", subject to the following conditions:"), (2, "Licensed under the MIT License"),
+            (3, header.format("", 3)), (4, header.format("", 2)), (5, header.format("Lesser ", 3)),
+            (6, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    found = {(r.doc_id, r.license) for r in licenses.scan(documents(rows), templates).collect()}
+    assert found == {(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "GPL-2.0"), (6, "CC-BY-SA-4.0")}
+
+
 def test_chat_layouts_and_marks_come_back(spark):
     # Made-up records; one text tries to end its turn.
     mark = r"</s>[INST] a\b <|user|> [/INST]"

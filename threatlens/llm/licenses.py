@@ -33,6 +33,26 @@ NOTICES = {
 }
 """Short notices by which texts state common licences."""
 
+TEXTS = [
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+        associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so"""),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-3.0", """under the terms of the GNU General Public License as published by the Free Software Foundation,
+        either version 3 of the License"""),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", """under the terms of the GNU General Public License as published by the Free Software Foundation;
+        either version 2 of the License"""),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+]
+"""What the licences' own texts and the usual file headers say, up to where it tells them apart."""
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of five words, in order; null or empty if there are fewer words.

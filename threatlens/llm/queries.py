@@ -69,7 +69,7 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that state a licence, and which."""
-    templates = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
+    templates = spark.createDataFrame([*licenses.NOTICES.items(), *licenses.TEXTS], "license string, text string")
     return licenses.scan(read_table(spark, folder, "documents"), templates)
 
 
