@@ -120,6 +120,13 @@ def test_leaks_in_any_order(spark, documents):
     assert decontamination.find_leaks(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_repeated_phrases(spark, documents):
+    phrase = prose(5)
+    benchmark = spark.createDataFrame([(1, " ".join(phrase * 8)), (2, "again " * 30)], "item_id long, text string")
+    rows = [(1, " ".join(prose(20) + phrase * 8)), (2, "so " + "again " * 30), (3, " ".join(prose(50)))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(rows), benchmark).collect()} == {(1, 1), (2, 2)}
+
+
 def test_tiles_do_not_overlap():
     item, text = np.array([1, 2, 3, 4, 5, 6, 7], np.uint64), np.array([4, 5, 6, 7, 0, 1, 2, 3, 4], np.uint64)
     assert decontamination.tile(item, text, 3) == [(0, 5, 4), (4, 1, 3)]

@@ -120,11 +120,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     words only a text of just these words. Rows that repeat a ``doc_id`` count as one document.
     """
     items = written(_item_words(benchmark), "benchmark-words")
-    item_seeds = items.select("item_id", F.size("item_words").alias("size"), F.explode(F.array_distinct("seeds")).alias("seed"))
+    item_seeds = (items.select("item_id", F.size("item_words").alias("size"), F.explode("seeds").alias("seed"))
+                  .groupBy("item_id", "size", "seed").agg(F.count("*").alias("times")))
     found = written(_seeded(docs, key_filter(item_seeds, F.col("seed"))), "seeded-documents")
-    # Tiles of five words and more that cover the share c of n words hold at least c * n / 5 seeds.
+    # Tiles of five words and more that cover the share c of n words hold at least c * n / 5 seeds,
+    # each counted as often as the item has it.
     pairs = (found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct().join(item_seeds, "seed")
-             .groupBy("doc_id", "item_id", "size").count().where(F.col("count") * TILE >= F.col("size") * covered))
+             .groupBy("doc_id", "item_id", "size").agg(F.sum("times").alias("count")).where(F.col("count") * TILE >= F.col("size") * covered))
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
