@@ -147,3 +147,10 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(found[i] <= exact[i] for i in exact)
     assert sum(found.values()) >= 0.9 * sum(exact.values())
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_full_neighbour_lists_hide_no_group(spark):
+    a, b = [1.0, 0.0, 0.0], [0.92, (1 - 0.92**2) ** 0.5, 0.0]
+    rows = [(i, [*(a if i % 2 else b)[:2], 0.001 * (i // 4)]) for i in range(48)]  # twelve of each kind, and each twice
+    found = vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(47, 0)}

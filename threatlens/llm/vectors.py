@@ -2,8 +2,9 @@
 
 A first neighbour graph comes from vectors that fall on the same side of random planes. Each round
 then compares the neighbours of every vector with one another and keeps the nearest. Vectors joined
-by edges above the threshold form groups; inside a group neighbour lists are enlarged to all members,
-so that full lists hide no link. A sample compared with all vectors audits the recall.
+by edges above the threshold form groups; inside a group neighbour lists are enlarged to all members.
+Where lists are full of a vector's own group, links to other groups are searched for until none is
+left. Equal vectors are searched for once. A sample compared with all vectors audits the recall.
 """
 
 from __future__ import annotations
@@ -94,7 +95,8 @@ def _nearest(edges: DataFrame, number: int = NEIGHBOURS) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= number).drop("place"))
 
 
-def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
+def _leaves(vectors: DataFrame, total: int) -> DataFrame:
+    """``leaf``, ``block``, ``vec_id``, ``raw`` and ``label`` of each vector in every table."""
     bits = max(int(np.log2(max(total, 1) / LEAF)), 0)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +106,16 @@ def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
                 planes = np.random.default_rng(11).standard_normal((unit.shape[1], TABLES * max(bits, 1)))
                 side = (unit @ planes > 0).reshape(len(unit), TABLES, -1)[:, :, :bits]
                 leaf = (side * (1 << np.arange(bits))).sum(axis=2) * TABLES + np.arange(TABLES)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(leaf.astype(np.int64)), pa.list_(pa.int64()))], ["vec_id", "raw", "leaves"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(leaf.astype(np.int64)), pa.list_(pa.int64()))], ["vec_id", "raw", "label", "leaves"])
 
-    rows = map_batches(vectors, dealt, "vec_id long, raw binary, leaves array<long>").select(F.explode("leaves").alias("leaf"), "vec_id", "raw")
+    rows = (map_batches(vectors.select("vec_id", "raw", "label"), dealt, "vec_id long, raw binary, label long, leaves array<long>")
+            .select(F.explode("leaves").alias("leaf"), "vec_id", "raw", "label"))
     sizes = rows.groupBy("leaf").count().withColumn("blocks", F.ceil(F.col("count") / LARGEST)).drop("count")
+    block = F.pmod(F.xxhash64("vec_id", "leaf"), F.col("blocks"))
+    return rows.join(sizes, "leaf").select("leaf", block.alias("block"), "vec_id", "raw", "label")
+
 
+def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
     def compared(ids: list[int], raw: list[bytes]) -> tuple[np.ndarray, ...]:
         unit, named = _unit(raw), np.array(ids)
         cosine = unit @ unit.T
@@ -119,8 +126,7 @@ def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
         keep = found > -2
         return named[row][keep], named[near.reshape(-1)][keep], found[keep]
 
-    block = F.pmod(F.xxhash64("vec_id", "leaf"), F.col("blocks"))
-    split = rows.join(sizes, "leaf").select("leaf", block.alias("block"), "vec_id", "raw")
+    split = _leaves(vectors.withColumn("label", F.col("vec_id")), total).drop("label")
     return _nearest(_blocks(split, ["leaf", "block"], compared, "vec_id long, other long, cosine double"))
 
 
@@ -141,10 +147,34 @@ def _descend(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return _nearest(graph.unionByName(_blocks(lists, ["centre"], compared, "vec_id long, other long, cosine double")))
 
 
-def _group_links(vectors: DataFrame, graph: DataFrame, similar: float) -> DataFrame:
+def _bridges(vectors: DataFrame, named: DataFrame, total: int, similar: float) -> DataFrame:
+    """``vid_a`` and ``vid_b``: for each vector in a leaf, its nearest of another group, if similar."""
+    labelled = vectors.join(named, "vec_id", "left").withColumn("label", F.coalesce("component_id", "vec_id"))
+
+    def compared(ids: list[int], raw: list[bytes], labels: list[int]) -> tuple[np.ndarray, ...]:
+        unit, ids, labels = _unit(raw), np.array(ids), np.array(labels)
+        cosine = np.where(labels[:, None] == labels, -2, unit @ unit.T)
+        near = cosine.argmax(axis=1)
+        found = cosine[np.arange(len(ids)), near] >= similar
+        return ids[found], ids[near[found]]
+
+    return _blocks(_leaves(labelled, total), ["leaf", "block"], compared, "vid_a long, vid_b long").distinct()
+
+
+def _groups(distinct: DataFrame, copies: DataFrame, graph: DataFrame, total: int, similar: float) -> DataFrame:
+    """``vec_id`` and ``component_id`` of the vectors that have a link."""
+    near = graph.where(F.col("cosine") >= similar).select(F.col("vec_id").alias("vid_a"), F.col("other").alias("vid_b"))
+    edges = written(near.unionByName(copies), "links")
+    while True:
+        named = connected(edges).select(F.col("vid").alias("vec_id"), F.col("label").alias("component_id"))
+        more = written(_bridges(distinct, named, total, similar), "bridges")
+        if more.isEmpty():
+            return named
+        edges = edges.unionByName(more)
+
+
+def _group_links(vectors: DataFrame, named: DataFrame, similar: float) -> DataFrame:
     """``vec_id``, ``n_links`` and ``component_id`` of the vectors that have a link."""
-    edges = written(graph.where(F.col("cosine") >= similar).select(F.col("vec_id").alias("vid_a"), F.col("other").alias("vid_b")), "links")
-    named = connected(edges).select(F.col("vid").alias("vec_id"), F.col("label").alias("component_id"))
     sizes = named.groupBy("component_id").count().select("component_id", F.ceil(F.col("count") / LARGEST).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -192,13 +222,21 @@ def near_vectors(embeddings: DataFrame, similar: float = 0.9) -> DataFrame:
     out, and rows that repeat an id count as one vector.
     """
     vectors = usable_vectors(embeddings)
-    graph = written(_first_graph(vectors, vectors.count()), "neighbours")
+    first = written(vectors.groupBy("raw").agg(F.min("vec_id").alias("first")), "distinct-vectors")
+    alike = written(vectors.join(first, "raw").select("vec_id", "raw", "first"), "equal-vectors")
+    distinct = alike.where(F.col("vec_id") == F.col("first")).drop("first")
+    copies = alike.where(F.col("vec_id") > F.col("first")).select(F.col("first").alias("vid_a"), F.col("vec_id").alias("vid_b"))
+    total = distinct.count()
+    graph = written(_first_graph(distinct, total), "neighbours")
     for done in range(1, ROUNDS[1] + 1):
-        graph = written(_descend(graph, vectors), "neighbours")
+        graph = written(_descend(graph, distinct), "neighbours")
         if done >= ROUNDS[0]:
-            links = written(_group_links(vectors, graph, similar), "linked-vectors")
-            if recall(vectors, links, similar) >= RECALL:
+            links = written(_group_links(vectors, _groups(distinct, copies, graph, total, similar), similar), "linked-vectors")
+            share = recall(vectors, links, similar)
+            if share >= RECALL:
                 break
+    else:
+        raise RuntimeError(f"only {share:.1%} of the links of a sample were found after {ROUNDS[1]} rounds")
     ids: Column = F.col("vec_id").cast("long").alias("vec_id")
     component = F.coalesce("component_id", "vec_id")
     return (embeddings.where("vec_id is not null").select(ids).distinct().join(links, "vec_id", "left")
