@@ -8,7 +8,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.llm import bpe, chat, decontamination, language, licenses, near_copies, passages, quality, token_counts, vectors
+from threatlens.llm import (bpe, chat, decontamination, language, licenses, mixing, near_copies, passages, quality, ranked_search,
+                            token_counts, vectors)
+from threatlens.operators.sequence import with_sequence
 from threatlens.session import fresh_work_dir
 from threatlens.sources.tables import read_table
 
@@ -91,3 +93,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked at a cosine of 0.9."""
     return vectors.near_vectors(read_table(spark, folder, "embeddings"), 0.9)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that is half as large again as the corpus. Sources in
+    the order of their names weigh 5, 2, 1, 5, 2, 1, ..."""
+    docs = read_table(spark, folder, "documents")
+    names = with_sequence(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
+    weights = names.select("source", F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("number") % 3 + 1).cast("int")).alias("weight"))
+    layout = mixing.lay_out(docs, weights)
+    return mixing.words_taken(layout, mixing.schedule(layout)).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that share the most telling terms with each benchmark item."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
