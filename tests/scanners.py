@@ -112,3 +112,7 @@ def urls(t):
         return start + length if length else None
 
     return scan(t, match)
+
+
+def everything(t):
+    return {"origins": origins(t), "full": urls(t), "valid": addresses(t), "cand": quads(t), "hc": hashes(t), "mentions": mentions(t)}

@@ -20,13 +20,9 @@ def extracted(df):
 def test_extractors_match_scanners_on_archive(spark, folder):
     cur = current_messages(read_table(spark, folder, "chat_archive"))
     for r in extracted(cur.where("text is not null")).collect():
-        t = r["text"]
-        assert r["origins"] == scanners.origins(t)
-        assert r["cand"] == scanners.quads(t)
-        assert r["valid"] == scanners.addresses(t)
-        assert r["hc"] == scanners.hashes(t)
+        want = scanners.everything(r["text"])
+        assert {name: r[name] for name in want} == want
         assert sorted(r["ha"]) == sorted(r["hc"])
-        assert r["mentions"] == scanners.mentions(t)
 
 
 def test_extractor_edge_cases(spark):

@@ -10,8 +10,9 @@ from threatlens.sources import files
 from threatlens.sources.archive import current_messages
 from threatlens.sources.tables import read_table
 
+import scanners
 from compare import spark_rows
-from test_extractors import check_rows, extracted
+from test_extractors import extracted
 
 # Pieces that exercise the extractors' edges: schemes, hosts, dotted digits, hex runs, handles,
 # separators, and letters from other scripts (all made up for the test).
@@ -28,7 +29,9 @@ TEXTS = st.lists(st.lists(PIECES, max_size=30).map("".join), min_size=50, max_si
 @given(texts=TEXTS)
 def test_extractors_on_random_texts(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
-    check_rows(extracted(df).collect())
+    for row in extracted(df).collect():
+        want = scanners.everything(row["text"])
+        assert {name: row[name] for name in want} == want
 
 
 CSV_TEXT = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\r\x00"),
