@@ -6,7 +6,7 @@ its current rows (the latest fetch of each message).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threatlens.functions import channels as CH
@@ -16,11 +16,13 @@ from threatlens.operators import graph as G
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
 from threatlens.operators import stix as S
+from threatlens.operators.deliveries import merge_delivery, newest_delivered
 from threatlens.operators.incremental import advance_cursor
 from threatlens.sources import archive as AR
+from threatlens.sources import files
 from threatlens.sources.tables import keyword_list, read_table
 from threatlens.functions import sentiment
-from threatlens.session import keep
+from threatlens.session import fresh_work_dir, keep
 
 KEY = ["channel", "message_id"]
 
@@ -41,8 +43,53 @@ def _base_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return M.base_lexicon(read_table(spark, folder, "sentiment_terms"))
 
 
+def merge_into_versions(spark: SparkSession, root: str, delivery: DataFrame) -> DataFrame:
+    """Merge archive rows into the version table stored under ``root`` (made if absent) and read it."""
+    table = AR.version_table(delivery)
+    if files.has_snapshot(spark, root):
+        table = AR.merge_versions(spark.read.parquet(files.latest_snapshot(spark, root)), delivery)
+    return AR.finish_version_table(spark.read.schema(table.schema).parquet(files.write_snapshot(table, root)))
+
+
 def latest_message_versions(spark: SparkSession, folder: str) -> DataFrame:
-    return AR.latest_message_versions(read_table(spark, folder, "chat_archive"))
+    """Store the archive's versions up to its last quarter of fetches, then merge that quarter in."""
+    archive = read_table(spark, folder, "chat_archive")
+    last = F.lit(archive.select(F.to_date(F.date_trunc("quarter", F.max("fetched_at")))).first()[0]).cast("timestamp")
+    root = fresh_work_dir(spark, "message-versions")
+    merge_into_versions(spark, root, archive.where(F.col("fetched_at") < last))
+    return merge_into_versions(spark, root, archive.where(F.col("fetched_at") >= last))
+
+
+def apply_delivery(spark: SparkSession, root: str, delivery: DataFrame) -> dict[str, int]:
+    """Merge archive rows into the messages and the cursor stored together under ``root``.
+
+    A run starts from what the last complete run left (nothing, the first time) and leaves one row per
+    message and one per channel; a run that breaks off leaves no trace. Applying a delivery again changes
+    neither table. Gives the numbers of messages delivered, added, edited, unchanged and late.
+    """
+    if files.has_snapshot(spark, root):
+        last = files.latest_snapshot(spark, root)
+        stored, cursor = spark.read.parquet(f"{last}/messages"), spark.read.parquet(f"{last}/cursor")
+    else:
+        stored, cursor = delivery.select(*AR.ARCHIVE_COLUMNS).limit(0), delivery.select("channel", F.col("ts").alias("last_ts")).limit(0)
+    counts = Observation()  # counted while the messages are written, so nothing is read twice
+    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in ("added", "edited", "unchanged")]
+    merged = merge_delivery(stored, cursor, delivery).observe(counts, F.count("outcome").alias("delivered"), *outcomes, F.count_if("late").alias("late"))
+    files.commit_tables({"messages": merged.drop("outcome", "late"), "cursor": newest_delivered(cursor, delivery)}, root)
+    return counts.get
+
+
+def sync_archive_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the archive quarter by quarter of fetch time to a new store, and report what each brought."""
+    archive = read_table(spark, folder, "chat_archive")
+    start = F.to_date(F.date_trunc("quarter", "fetched_at"))
+    quarters = sorted(row[0] for row in archive.select(start).distinct().collect())  # four a year
+    root, reports = fresh_work_dir(spark, "message-store"), []
+    for quarter in quarters:
+        first = F.lit(quarter)
+        inside = (F.col("fetched_at") >= first.cast("timestamp")) & (F.col("fetched_at") < F.add_months(first, 3).cast("timestamp"))
+        reports.append({"quarter_start": quarter, **apply_delivery(spark, root, archive.where(inside))})
+    return spark.createDataFrame(reports, "quarter_start date, delivered long, added long, edited long, unchanged long, late long")
 
 
 def drop_empty_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,9 +175,6 @@ def pull_since_cursor(spark: SparkSession, folder: str, cursor_root: str) -> Dat
     """Messages newer than the cursor kept under ``cursor_root``, which then moves on: a second pull
     gives nothing until new messages land."""
     from threatlens.operators.incremental import messages_since_cursor as since
-    from threatlens.session import fresh_work_dir
-    from threatlens.sources import files
-
     cursor = spark.read.parquet(files.latest_snapshot(spark, cursor_root))
     kept, _ = since(current(spark, folder), cursor)
     path = files.write_snapshot(kept, fresh_work_dir(spark, "pulled-messages"))
@@ -141,9 +185,6 @@ def pull_since_cursor(spark: SparkSession, folder: str, cursor_root: str) -> Dat
 
 def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
     """One pull from a new cursor location that starts from the stored table ``channel_cursor``."""
-    from threatlens.session import fresh_work_dir
-    from threatlens.sources import files
-
     root = fresh_work_dir(spark, "channel-cursor")
     files.write_snapshot(read_table(spark, folder, "channel_cursor"), root)
     return pull_since_cursor(spark, folder, root)

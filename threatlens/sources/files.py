@@ -45,12 +45,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _snapshots(spark: SparkSession, root: str) -> list[str]:
+    """Names of the complete snapshots under ``root``, oldest first."""
+    fs, p = _hadoop_fs(spark, root)
+    return sorted(s.getPath().getName() for s in (fs.listStatus(p) if fs.exists(p) else [])
+                  if s.isDirectory() and s.getPath().getName().startswith("snapshot-")
+                  and fs.exists(s.getPath().suffix("/_SUCCESS")))
+
+
+def has_snapshot(spark: SparkSession, root: str) -> bool:
+    """Whether anything was saved under ``root`` yet."""
+    return bool(_snapshots(spark, root))
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str:
     """The newest complete snapshot folder under ``root``."""
-    fs, p = _hadoop_fs(spark, root)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p)
-                   if s.isDirectory() and s.getPath().getName().startswith("snapshot-")
-                   and fs.exists(s.getPath().suffix("/_SUCCESS")))
+    names = _snapshots(spark, root)
     if not names:
         raise FileNotFoundError(f"no complete snapshot under {root}")
     return f"{root.rstrip('/')}/{names[-1]}"
@@ -82,6 +92,21 @@ def write_snapshot(df: DataFrame, root: str) -> str:
     return path
 
 
+def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
+    """Write several tables as one snapshot under ``root``.
+
+    The snapshot counts only once all of them are written, so readers never see one table of this run
+    beside another of an earlier run.
+    """
+    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    for name, df in tables.items():
+        df.write.parquet(f"{path}/{name}")
+        spark = df.sparkSession
+    fs, p = _hadoop_fs(spark, f"{path}/_SUCCESS")
+    fs.create(p).close()
+    return path
+
+
 def consolidate(batches: DataFrame, root: str) -> str:
     """Write every batch row once per occurrence as a dataset partitioned by day (null for
     invalid dates), as a new snapshot that replaces earlier ones for readers."""
