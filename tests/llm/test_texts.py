@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import random
 
 import tiktoken
 from pyspark.sql import functions as F
@@ -14,6 +15,12 @@ from threatlens.sources.tables import read_table
 TEXTS = [(1, "Hello  world's 12 ÄÖ\n\n  x"), (2, None), (3, ""), (4, "a" * 3000 + "!" * 500), (5, "<|endoftext|> and 漢字 🙂"), (6, "Hello"), (7, "Hello")]
 
 
+def rank_library(path):
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    return tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def test_quality_on_held_out_rows(spark, folder, documents):
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -47,11 +54,35 @@ def test_token_counts_and_cache(spark, documents, tokenizer_dir, tmp_path):
         assert spark.read.parquet(cache).count() == len({t or "" for _, t in TEXTS})
 
 
+def test_very_long_texts(spark, documents, tokenizer_dir, tmp_path):
+    """Texts without a break in them, made up for the test, within seconds."""
+    pick = random.Random(4)
+    texts = ["a" * 50_000, "-" * 50_000, "".join(pick.choices("acgt", k=50_000)), "漢字仮名" * 10_000, " " * 200_000 + "x", " " * 1_000_000 + "x"]
+    rows = documents(list(enumerate(texts)))
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    found = token_counts.count_tokens(rows, path, str(tmp_path / "cache")).collect()
+    assert {r.doc_id: r.n_tokens for r in found} == {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+    path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    library = rank_library(path)
+    for row in bpe.decode(bpe.encode(rows, path), path).collect():
+        assert bytes(row.bytes).decode() == texts[row.doc_id]
+        if row.doc_id < 5:  # the library itself can't split the last text
+            assert row.ids == library.encode_ordinary(texts[row.doc_id])
+
+
+def test_both_ways_to_merge_agree(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        codec = bpe.Codec(file.read())
+    pick = random.Random(6)
+    words = list({"".join(pick.choices("abdehinorstu", k=pick.randrange(2, 60))) for _ in range(300)})
+    ids, offsets = codec.encode(words)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [bpe.merge_long_word(w.encode(), codec.ranks) for w in words]
+
+
 def test_codec_equals_library_and_decodes(documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    library = rank_library(path)
     found = {r.doc_id: r for r in bpe.decode(bpe.encode(documents(TEXTS), path), path).collect()}
     for i, text in TEXTS:
         assert found[i].ids == library.encode_ordinary(text or "")

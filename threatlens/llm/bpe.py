@@ -2,12 +2,14 @@
 
 Each task keeps a DuckDB database with the merge table. The words of its texts stand there as rows
 of (position, token); a recursive query joins neighbours with the merge table and contracts each
-word's leftmost pair of least rank, until no word has a pair left.
+word's leftmost pair of least rank, until no word has a pair left. A query needs a round for each
+merge of a word, so the few very long words are merged by a priority queue instead.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import chain
@@ -29,6 +31,8 @@ WORDS_AT_ONCE = 20_000
 BYTES_AT_ONCE = 1 << 20
 TOKENS_AT_ONCE = 1 << 20
 """Texts are decoded in runs of about this many tokens (a longer text is a run of its own)."""
+LONG_WORD = 400
+"""Words of more bytes than this are merged by :func:`merge_long_word`."""
 KNOWN_WORDS = 400_000
 """A task remembers the tokens of at most this many words."""
 
@@ -68,6 +72,26 @@ def _keys(lengths: np.ndarray) -> np.ndarray:
     return number << 32 | np.arange(len(number)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
+def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The tokens of a word of any length: its leftmost pair of least rank is merged until none is left."""
+    ends = [*range(1, len(word) + 1), 0]
+    """Where the token ends that begins at each byte; 0 if none does."""
+    starts = [0, *range(len(word))]
+    """Where the token begins that ends before each byte."""
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, middle, end = heapq.heappop(pairs)
+        if ends[start] != middle or ends[middle] != end:
+            continue  # one of the two was merged with another token
+        ends[start], ends[middle], starts[end] = end, 0, start
+        for a, b, c in ((starts[start], start, end), (start, end, ends[end])):
+            rank = ranks.get(word[a:c]) if a < b < c else None
+            if rank is not None:
+                heapq.heappush(pairs, (rank, a, b, c))
+    return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
+
+
 class Codec:
     """Merge table and vocabulary of one rank file, and the words met so far."""
 
@@ -102,6 +126,10 @@ class Codec:
 
     def _learn(self, words: list[str]) -> None:
         """Find the tokens of words that are no single token."""
+        for word in [word for word in words if len(word.encode()) > LONG_WORD]:
+            ids = np.array(merge_long_word(word.encode(), self.ranks), np.int32)
+            self._remember([word], ids, np.array([len(ids)]))
+        words = [word for word in words if word not in self.known]
         raw = [word.encode() for word in words]
         sizes = np.cumsum([len(r) for r in raw])
         start = 0

@@ -6,10 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threatlens.session import fresh_work_dir, ship_package
+from threatlens.session import checkpoint_root, fresh_work_dir, ship_package
 
 FILTER_BITS = 1 << 26
 """Size of a key filter: 8 MB, whatever the number of keys."""
@@ -43,6 +43,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder of the shared work folder that is the same for every application which uses it."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_root(spark)).rstrip('/')}/{name}"
+
+
 def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit for every key (a long of evenly spread bits), set modulo ``bits``.
 

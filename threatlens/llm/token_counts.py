@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.bpe import SPLIT
-from threatlens.llm.storage import map_batches, read_file
+from threatlens.llm.storage import map_batches, read_file, written
 from threatlens.llm.words import chunks
 
+LONG_BLANK = 10_000
+BLANKS = re.compile(rf"\s{{{LONG_BLANK}}}")
 CACHE_SCHEMA = "digest binary, tokenizer string, n_tokens long"
 
 
@@ -50,15 +53,6 @@ def _counter(path: str, content: bytes) -> Callable[[list[str]], list[int]]:
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-    model = json.loads(content)
-    ranks = _byte_level_ranks(model)
-    if ranks is not None:
-        import tiktoken
-
-        # The same counts as the file's own library gives, in a third of the time.
-        encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks,
-                                     special_tokens={t["content"]: t["id"] for t in model["added_tokens"]})
-        return lambda texts: [len(encoding.encode(text, allowed_special="all")) for text in texts]
     import os
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,7 +61,18 @@ def _counter(path: str, content: bytes) -> Callable[[list[str]], list[int]]:
     tokenizer = Tokenizer.from_str(content.decode())
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    model = json.loads(content)
+    ranks = _byte_level_ranks(model)
+    if ranks is None:
+        return lambda texts: [len(e) for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    import tiktoken
+
+    # The same counts as the file's own library gives, in a seventh of the time. Only very long runs of
+    # white space are beyond it.
+    encoding = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks,
+                                 special_tokens={t["content"]: t["id"] for t in model["added_tokens"]})
+    return lambda texts: [len(tokenizer.encode(text, add_special_tokens=False)) if len(text) > LONG_BLANK and BLANKS.search(text)
+                          else len(encoding.encode(text, allowed_special="all")) for text in texts]
 
 
 def _encoded(texts: DataFrame, tokenizer_path: str, content: bytes) -> DataFrame:
@@ -113,4 +118,5 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     chosen = texts.join(misses.hint("shuffle_hash"), ["doc_id", "digest"], "left_semi").unionByName(without_id)
     (_encoded(chosen, tokenizer_path, content).select("digest", F.lit(version).alias("tokenizer"), "n_tokens")
      .write.mode("append").parquet(cache_path))
-    return ids.join(counts(), "digest").select("doc_id", "n_bytes", "n_tokens")
+    # Written, so that Spark can split the rows of a text that many documents have.
+    return ids.join(written(counts(), "token-counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
