@@ -127,6 +127,16 @@ def test_leaks_of_repeated_phrases(spark, documents):
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(rows), benchmark).collect()} == {(1, 1), (2, 2)}
 
 
+def test_a_common_phrase_makes_no_pairs(spark, documents, monkeypatch):
+    phrase, joined = "which of the following is".split(), []
+    benchmark = spark.createDataFrame([(i, " ".join(phrase + prose(15))) for i in range(300)], "item_id long, text string")
+    rows = [(i, " ".join(prose(10) + phrase + prose(10))) for i in range(300)] + [(999, "so " + benchmark.first().text)]
+    tiled = decontamination.map_batches
+    monkeypatch.setattr(decontamination, "map_batches", lambda df, *rest: (joined.append(df), tiled(df, *rest))[1])
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(rows), benchmark).collect()] == [(999, 0)]
+    assert joined[-1].count() == 1  # compared word by word
+
+
 def test_tiles_do_not_overlap():
     item, text = np.array([1, 2, 3, 4, 5, 6, 7], np.uint64), np.array([4, 5, 6, 7, 0, 1, 2, 3, 4], np.uint64)
     assert decontamination.tile(item, text, 3) == [(0, 5, 4), (4, 1, 3)]
@@ -149,6 +159,26 @@ def test_near_vectors_equal_brute_force(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_more_tables_for_more_vectors():
+    assert vectors.tables_for(5, 0.9) == vectors.TABLES
+    for bits in (8, 12, 18, 26):
+        together = (1 - np.arccos(0.9) / np.pi) ** bits
+        assert 1 - (1 - together) ** vectors.tables_for(bits, 0.9) >= vectors.MET - 1e-9
+
+
+def test_isolated_pairs_need_new_planes(spark, monkeypatch):
+    """Pairs without common neighbours, of which the first tables miss many."""
+    monkeypatch.setattr(vectors, "TABLES", 1)
+    monkeypatch.setattr(vectors, "MET", 0.3)
+    monkeypatch.setattr(vectors, "LEAF", 8)
+    make = np.random.default_rng(3)
+    one = make.standard_normal((400, 24))
+    pairs = np.stack([one, one + 0.4 * make.standard_normal(one.shape)], axis=1).reshape(800, 24)
+    found = vectors.near_vectors(spark.createDataFrame(list(enumerate(pairs.tolist())), "vec_id long, embedding array<double>")).collect()
+    unit = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+    assert sum(r.n_links for r in found) >= 0.9 * ((unit @ unit.T >= 0.9).sum() - 800)
+
+
 def test_full_neighbour_lists_hide_no_group(spark):
     a, b = [1.0, 0.0, 0.0], [0.92, (1 - 0.92**2) ** 0.5, 0.0]
     rows = [(i, [*(a if i % 2 else b)[:2], 0.001 * (i // 4)]) for i in range(48)]  # twelve of each kind, and each twice

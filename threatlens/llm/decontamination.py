@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from threatlens.llm.storage import key_filter, map_batches, may_hold, written
 from threatlens.llm.words import chunks, mix, shingles, words
@@ -123,10 +124,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED)
     item_seeds = (items.select("item_id", F.size("item_words").alias("size"), F.explode("seeds").alias("seed"))
                   .groupBy("item_id", "size", "seed").agg(F.count("*").alias("times")))
     found = written(_seeded(docs, key_filter(item_seeds, F.col("seed"))), "seeded-documents")
+    seeds = found.select("doc_id", F.explode("seeds").alias("seed")).distinct()
     # Tiles of five words and more that cover the share c of n words hold at least c * n / 5 seeds,
-    # each counted as often as the item has it.
-    pairs = (found.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed")).distinct().join(item_seeds, "seed")
-             .groupBy("doc_id", "item_id", "size").agg(F.sum("times").alias("count")).where(F.col("count") * TILE >= F.col("size") * covered))
+    # each counted as often as the item has it. So an item's commonest seeds, fewer than that, can be
+    # left out: a document with enough seeds has others too, and common phrases make no pairs.
+    common = Window.partitionBy("item_id").orderBy(F.desc("holding"), "seed")
+    probes = (item_seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("holding")), "seed")
+              .withColumn("needed", F.ceil(F.round(F.col("size") * covered / TILE, 6)))
+              .withColumn("spared", F.sum("times").over(common)).where("spared >= needed"))
+    left_out = F.min(F.col("spared") - F.col("times")).over(Window.partitionBy("item_id"))
+    pairs = (seeds.join(probes.select("item_id", "seed", "times", "needed", left_out.alias("left_out")), "seed")
+             .groupBy("doc_id", "item_id").agg(F.sum("times").alias("count"), F.first("needed").alias("needed"), F.first("left_out").alias("left_out"))
+             .where("count + left_out >= needed"))
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

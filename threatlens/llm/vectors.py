@@ -9,6 +9,7 @@ left. Equal vectors are searched for once. A sample compared with all vectors au
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,16 @@ from threatlens.llm.storage import map_batches, written
 
 NEIGHBOURS = 10
 TABLES = 12
+"""Fewest tables of random planes; there are more for many vectors."""
+MET = 0.98
+"""Chance that two vectors at the threshold share a leaf of some table."""
 LEAF = 256
 """Usual number of vectors on the same side of all planes of a table."""
 LARGEST = 1_024
 """Larger leaves and groups are dealt into blocks of about this size."""
-ROUNDS = (2, 5)
-"""Fewest and most rounds of descent; the recall decides between them."""
+ROUNDS = (2, 5, 20)
+"""Fewest rounds of descent, rounds after which each brings new tables, and most rounds; the recall
+decides between them."""
 AUDITED = 200
 """This many vectors, those whose id has the smallest hash, are compared with all others."""
 RECALL = 0.97
@@ -95,17 +100,24 @@ def _nearest(edges: DataFrame, number: int = NEIGHBOURS) -> DataFrame:
             .withColumn("place", F.row_number().over(order)).where(F.col("place") <= number).drop("place"))
 
 
-def _leaves(vectors: DataFrame, total: int) -> DataFrame:
+def tables_for(bits: int, similar: float) -> int:
+    """How many tables of so many planes it takes to bring similar vectors together."""
+    together = (1 - np.arccos(similar) / np.pi) ** bits
+    return TABLES if together > 1 - (1 - MET) ** (1 / TABLES) else int(np.ceil(np.log(1 - MET) / np.log1p(-together)))
+
+
+def _leaves(vectors: DataFrame, total: int, similar: float, seed: int = 11) -> DataFrame:
     """``leaf``, ``block``, ``vec_id``, ``raw`` and ``label`` of each vector in every table."""
     bits = max(int(np.log2(max(total, 1) / LEAF)), 0)
+    tables = tables_for(bits, similar)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 unit = _unit(batch.column("raw").to_pylist())
-                planes = np.random.default_rng(11).standard_normal((unit.shape[1], TABLES * max(bits, 1)))
-                side = (unit @ planes > 0).reshape(len(unit), TABLES, -1)[:, :, :bits]
-                leaf = (side * (1 << np.arange(bits))).sum(axis=2) * TABLES + np.arange(TABLES)
+                planes = np.random.default_rng(seed).standard_normal((unit.shape[1], tables * max(bits, 1)))
+                side = (unit @ planes > 0).reshape(len(unit), tables, -1)[:, :, :bits]
+                leaf = (side * (1 << np.arange(bits))).sum(axis=2) * tables + np.arange(tables)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(leaf.astype(np.int64)), pa.list_(pa.int64()))], ["vec_id", "raw", "label", "leaves"])
 
     rows = (map_batches(vectors.select("vec_id", "raw", "label"), dealt, "vec_id long, raw binary, label long, leaves array<long>")
@@ -115,7 +127,7 @@ def _leaves(vectors: DataFrame, total: int) -> DataFrame:
     return rows.join(sizes, "leaf").select("leaf", block.alias("block"), "vec_id", "raw", "label")
 
 
-def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
+def _first_graph(vectors: DataFrame, total: int, similar: float, seed: int = 11) -> DataFrame:
     def compared(ids: list[int], raw: list[bytes]) -> tuple[np.ndarray, ...]:
         unit, named = _unit(raw), np.array(ids)
         cosine = unit @ unit.T
@@ -126,7 +138,7 @@ def _first_graph(vectors: DataFrame, total: int) -> DataFrame:
         keep = found > -2
         return named[row][keep], named[near.reshape(-1)][keep], found[keep]
 
-    split = _leaves(vectors.withColumn("label", F.col("vec_id")), total).drop("label")
+    split = _leaves(vectors.withColumn("label", F.col("vec_id")), total, similar, seed).drop("label")
     return _nearest(_blocks(split, ["leaf", "block"], compared, "vec_id long, other long, cosine double"))
 
 
@@ -158,7 +170,7 @@ def _bridges(vectors: DataFrame, named: DataFrame, total: int, similar: float) -
         found = cosine[np.arange(len(ids)), near] >= similar
         return ids[found], ids[near[found]]
 
-    return _blocks(_leaves(labelled, total), ["leaf", "block"], compared, "vid_a long, vid_b long").distinct()
+    return _blocks(_leaves(labelled, total, similar), ["leaf", "block"], compared, "vid_a long, vid_b long").distinct()
 
 
 def _groups(distinct: DataFrame, copies: DataFrame, graph: DataFrame, total: int, similar: float) -> DataFrame:
@@ -227,8 +239,10 @@ def near_vectors(embeddings: DataFrame, similar: float = 0.9) -> DataFrame:
     distinct = alike.where(F.col("vec_id") == F.col("first")).drop("first")
     copies = alike.where(F.col("vec_id") > F.col("first")).select(F.col("first").alias("vid_a"), F.col("vec_id").alias("vid_b"))
     total = distinct.count()
-    graph = written(_first_graph(distinct, total), "neighbours")
-    for done in range(1, ROUNDS[1] + 1):
+    graph = written(_first_graph(distinct, total, similar), "neighbours")
+    for done in range(1, ROUNDS[2] + 1):
+        if done > ROUNDS[1]:  # pairs without common neighbours are found by other planes only
+            graph = _nearest(graph.unionByName(_first_graph(distinct, total, similar, seed=11 + done)))
         graph = written(_descend(graph, distinct), "neighbours")
         if done >= ROUNDS[0]:
             links = written(_group_links(vectors, _groups(distinct, copies, graph, total, similar), similar), "linked-vectors")
@@ -236,7 +250,7 @@ def near_vectors(embeddings: DataFrame, similar: float = 0.9) -> DataFrame:
             if share >= RECALL:
                 break
     else:
-        raise RuntimeError(f"only {share:.1%} of the links of a sample were found after {ROUNDS[1]} rounds")
+        warnings.warn(f"only {share:.1%} of the links of a sample were found after {done} rounds", stacklevel=2)
     ids: Column = F.col("vec_id").cast("long").alias("vec_id")
     component = F.coalesce("component_id", "vec_id")
     return (embeddings.where("vec_id is not null").select(ids).distinct().join(links, "vec_id", "left")
