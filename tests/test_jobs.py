@@ -74,6 +74,8 @@ def test_export_job(spark, folder):
     bundle = json.loads("".join(open(os.path.join(local, name), encoding="utf-8").read() for name in parts))
     assert bundle["type"] == "bundle"
     ids = {o["id"] for o in bundle["objects"]}
+    assert sorted(next(o for o in bundle["objects"] if o["type"] == "report")["object_refs"]) == sorted(
+        o["id"] for o in bundle["objects"] if o["type"] != "report")
     assert len(ids) == len(bundle["objects"]) == table.count()
     for o in bundle["objects"]:
         refs = [*o.get("object_refs", []), *(o[k] for k in ("source_ref", "target_ref") if k in o)]

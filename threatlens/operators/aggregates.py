@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 
 from threatlens.functions import dates, iocs, sentiment
 from threatlens.operators import messages as M
+from threatlens.operators.keywords import keyword_hits
 
 
 def _stored_compound(df: DataFrame) -> F.Column:
@@ -151,12 +152,14 @@ def approx_compound_quantiles(analysed: DataFrame, accuracy: int = 10_000) -> Da
         F.col("_q")[2].alias("p75"))
 
 
-def keyword_hit_counts(current: DataFrame, keywords: list[str], keyword_table: DataFrame) -> DataFrame:
+def keyword_hit_counts(current: DataFrame, keywords: list[str] | DataFrame, keyword_table: DataFrame) -> DataFrame:
     """Messages, channels and first hit per distinct lower-cased keyword (zeros when unused)."""
     from threatlens.functions import text as T
 
-    arr = T.keyword_array(keywords)
-    hits = current.select("channel", "ts", F.explode(T.matched_keywords("text", arr)).alias("keyword"))
+    if isinstance(keywords, DataFrame):
+        hits = keyword_hits(current, keywords, ["channel", "message_id"]).join(current.select("channel", "message_id", "ts"), ["channel", "message_id"])
+    else:
+        hits = current.select("channel", "ts", F.explode(T.matched_keywords("text", T.keyword_array(keywords))).alias("keyword"))
     per_chan = hits.groupBy("keyword", "channel").agg(F.count("*").alias("m"), F.min("ts").alias("t"))
     per_kw = per_chan.groupBy("keyword").agg(F.sum("m").alias("messages"),
                                              F.count("*").alias("channels"),
@@ -168,7 +171,7 @@ def keyword_hit_counts(current: DataFrame, keywords: list[str], keyword_table: D
         F.coalesce("channels", F.lit(0)).cast("long").alias("channels"), "first_hit")
 
 
-def channel_threat_overview(current: DataFrame, keywords: list[str], lexicon: DataFrame) -> DataFrame:
+def channel_threat_overview(current: DataFrame, keywords: list[str] | DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per channel: keyword-hit messages, their analyser indicator counts and mean sentiment."""
     kept = M.filter_keywords(current.where(F.col("text").isNotNull()), keywords)
     scored = sentiment.score_frame(kept, lexicon, ["channel", "message_id"], "text")

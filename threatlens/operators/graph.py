@@ -56,7 +56,7 @@ def unresolved_channels(current: DataFrame, links: DataFrame) -> DataFrame:
                  .otherwise("unknown").alias("reason")))
 
 
-def passing_messages(current: DataFrame, keywords: Sequence[str], n: int = 1000) -> DataFrame:
+def passing_messages(current: DataFrame, keywords: Sequence[str] | DataFrame, n: int = 1000) -> DataFrame:
     """Messages the collector reads and keeps: each channel's newest ``n``, then non-empty text,
     then keyword hits."""
     newest = M.latest_per_channel(current, n).drop("rank")
@@ -72,18 +72,19 @@ def mention_edges(messages: DataFrame) -> DataFrame:
         F.explode(CH.mentions("text")).alias("dst"))
 
 
-def channel_mention_edges(current: DataFrame, keywords: Sequence[str], n: int = 1000) -> DataFrame:
+def channel_mention_edges(current: DataFrame, keywords: Sequence[str] | DataFrame, n: int = 1000) -> DataFrame:
     return mention_edges(passing_messages(current, keywords, n))
 
 
-def discover(current: DataFrame, links: DataFrame, keywords: Sequence[str], depth: int = 2,
+def discover(current: DataFrame, links: DataFrame, keywords: Sequence[str] | DataFrame, depth: int = 2,
              n: int = 1000, edges: DataFrame | None = None) -> DataFrame:
     """Breadth-first discovery from the 'initial' links.
 
     Channels matching a seed handle have depth 0. Round k (while k < depth) visits, at depth k,
     every channel not yet visited that an edge from a depth k-1 channel points to, with parent
     the src of the greatest (ts, src, message_id) such edge; it stops early on an empty frontier.
-    Each round is a join of the frontier with the edge table, which is persisted once. Returns
+    Each round is a join of the frontier with the edge table, which is persisted once; with ``edges``
+    given, only the channels of ``current`` are read. Returns
     channel, depth, parent and parent_name (the display name of that edge's message).
     """
     chans = archive_channels(current)
@@ -112,7 +113,7 @@ def discover(current: DataFrame, links: DataFrame, keywords: Sequence[str], dept
     return visited
 
 
-def discover_channels(current: DataFrame, links: DataFrame, keywords: Sequence[str],
+def discover_channels(current: DataFrame, links: DataFrame, keywords: Sequence[str] | DataFrame,
                       depths: Sequence[int] = (2, 4), n: int = 1000) -> DataFrame:
     """Discovery results for several depth limits: one run to the largest limit, since a
     smaller limit only cuts the later rounds."""
@@ -155,7 +156,7 @@ def channel_mention_degrees(current: DataFrame) -> DataFrame:
                    F.explode(CH.mentions("text")).alias("dst"))
            .select("src", "message_id", CH.handle_key("dst").alias("key"))
            .distinct()
-           .withColumn("self", F.lower("src") == F.col("key")))
+           .withColumn("self", F.lower("src") == F.col("key"))).transform(keep)
     # Distinct counts run in two stages (distinct pairs, then counts), so a channel mentioned by
     # a large share of all messages is combined map-side instead of in one reducer.
     out = (raw.where(~F.col("self")).select("src", "key").distinct()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from threatlens.functions import dates, iocs, sentiment, text
+from threatlens.operators.keywords import keyword_hits
 
 REQUIRED_BATCH_COLUMNS = ["message", "channel_name", "affiliated_channel", "date", "sender_id"]
 
@@ -22,13 +23,19 @@ def drop_empty_messages(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.where(text.is_non_empty(text_col))
 
 
-def filter_keywords(df: DataFrame, keywords: Sequence[str], text_col: str = "text",
-                    matched_col: str | None = None) -> DataFrame:
+def filter_keywords(df: DataFrame, keywords: Sequence[str] | DataFrame, text_col: str = "text",
+                    matched_col: str | None = None, keys: Sequence[str] = ("channel", "message_id")) -> DataFrame:
     """Keep rows whose lower-cased text contains any lower-cased keyword as a substring.
 
     An empty keyword list keeps nothing. With ``matched_col`` the distinct matched keywords are
-    added, sorted.
+    added, sorted. A table of keywords may be of any size; its hits are joined by ``keys``, which
+    name one row each.
     """
+    if isinstance(keywords, DataFrame):
+        hits = keyword_hits(df, keywords, keys, text_col)
+        if not matched_col:
+            return df.join(hits.select(*keys).distinct(), list(keys), "left_semi")
+        return df.join(hits.groupBy(*keys).agg(F.array_sort(F.collect_list("keyword")).alias(matched_col)), list(keys))
     kws = sorted({k.lower() for k in keywords if k is not None})
     if not kws:
         return df.where(F.lit(False))

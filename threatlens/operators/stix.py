@@ -155,17 +155,38 @@ def report_description(report: DataFrame) -> F.Column:
 
 
 def stix_report(others: DataFrame, report: DataFrame, as_of: str,
-                source_name: str = DEFAULT_SOURCE_NAME) -> DataFrame:
-    """The report object referring to every object in ``others``, described from ``report``."""
+                source_name: str = DEFAULT_SOURCE_NAME, with_refs: bool = False) -> DataFrame:
+    """The report on every object in ``others``, described from ``report``.
+
+    Objects are only counted, unless ``with_refs`` asks for the list of their ids in ``object_refs``.
+    """
     parts = others.select("id").unionByName(
         report.select(report_description(report).alias("description")), allowMissingColumns=True)
-    joined = parts.agg(F.array_sort(F.collect_list("id")).alias("object_refs"),
+    refs = [F.array_sort(F.collect_list("id")).alias("object_refs")] if with_refs else []
+    joined = parts.agg(*refs, F.count("id").alias("object_refs_count"),
                        F.first("description", ignorenulls=True).alias("description"))
     return joined.select(
         stix_id("report", F.lit(source_name + "|" + as_of)).alias("id"),
         F.lit(source_name + " Summary").alias("name"), F.lit(as_of).alias("published"),
-        F.array(F.lit("threat-report")).alias("labels"), "object_refs",
-        F.size("object_refs").cast("long").alias("object_refs_count"), "description")
+        F.array(F.lit("threat-report")).alias("labels"), "object_refs_count", "description",
+        *(["object_refs"] if with_refs else []))
+
+
+def bundle_lines(others: DataFrame, summary: DataFrame, bundle_id: str, as_of: str) -> DataFrame:
+    """One bundle of all objects and the report as lines: ``value``, in the order of ``part`` and ``id``.
+
+    An object takes a line and so does each reference of the report, so no row grows with the export.
+    Takes the results of :func:`objects_without_report` and :func:`stix_report`.
+    """
+    spark = others.sparkSession
+    first = F.col("id") == IDENTITY_ID  # there is one identity, and it comes first in both lists
+    head = f'{{"type":"bundle","id":"{bundle_id}","objects":['
+    objects = others.select(F.when(first, 0).otherwise(1).alias("part"), "id", F.concat(F.when(first, head).otherwise(","), "json").alias("value"))
+    fields = F.to_json(F.struct(*_common("report", as_of), "id", "name", "published", "labels", "description"))
+    opened = summary.select(F.lit(2).alias("part"), "id", F.concat(F.lit(","), F.rtrim(fields, F.lit("}")), F.lit(',"object_refs":[')).alias("value"))
+    refs = others.select(F.when(first, 3).otherwise(4).alias("part"), "id", F.concat(F.when(first, "").otherwise(","), F.lit('"'), "id", F.lit('"')).alias("value"))
+    end = spark.range(1).select(F.lit(5).alias("part"), F.lit("").alias("id"), F.lit("]}]}").alias("value"))
+    return objects.unionByName(opened).unionByName(refs).unionByName(end)
 
 
 def stix_objects(batches: DataFrame, report: DataFrame, as_of: str,
@@ -173,7 +194,8 @@ def stix_objects(batches: DataFrame, report: DataFrame, as_of: str,
     """All exported objects as (type, id, name, json): identity, indicators, actors,
     campaigns, relationships and the report."""
     others = objects_without_report(batches, as_of, source_name, reverse).transform(keep)
-    rep = stix_report(others, report, as_of, source_name)
+    # As one object in one row, the report has to hold all ids; bundle_lines does without that.
+    rep = stix_report(others, report, as_of, source_name, with_refs=True)
     rep_obj = _obj(rep, "report", as_of, [F.col(c) for c in ("name", "published", "object_refs",
                                                              "labels", "description")])
     return others.unionByName(rep_obj)

@@ -20,9 +20,9 @@ from threatlens.operators.deliveries import merge_delivery, newest_delivered
 from threatlens.operators.incremental import advance_cursor
 from threatlens.sources import archive as AR
 from threatlens.sources import files
-from threatlens.sources.tables import keyword_list, read_table
+from threatlens.sources.tables import read_table, watch_list
 from threatlens.functions import sentiment
-from threatlens.session import fresh_work_dir, keep
+from threatlens.session import fresh_work_dir
 
 KEY = ["channel", "message_id"]
 
@@ -31,8 +31,8 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return AR.current_messages(read_table(spark, folder, "chat_archive"))
 
 
-def _keywords(spark: SparkSession, folder: str) -> list[str]:
-    return keyword_list(read_table(spark, folder, "watch_keywords"))
+def _keywords(spark: SparkSession, folder: str) -> list[str] | DataFrame:
+    return watch_list(read_table(spark, folder, "watch_keywords"))
 
 
 def _merged_lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,7 +192,7 @@ def messages_since_cursor(spark: SparkSession, folder: str) -> DataFrame:
 
 def keyword_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     kw_table = read_table(spark, folder, "watch_keywords")
-    return A.keyword_hit_counts(current(spark, folder), keyword_list(kw_table), kw_table)
+    return A.keyword_hit_counts(current(spark, folder), watch_list(kw_table), kw_table)
 
 
 def channel_threat_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,9 +252,10 @@ def discover_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_channel_provenance(spark: SparkSession, folder: str) -> DataFrame:
-    cur = current(spark, folder).transform(keep)
-    visited = G.discover(cur, read_table(spark, folder, "initial_links"), _keywords(spark, folder), 2)
-    return G.attach_channel_provenance(cur, visited)
+    archive, keywords = read_table(spark, folder, "chat_archive").select("channel", "message_id"), _keywords(spark, folder)
+    edges = G.channel_mention_edges(current(spark, folder), keywords, 1000)
+    visited = G.discover(archive, read_table(spark, folder, "initial_links"), keywords, 2, edges=edges)
+    return G.attach_channel_provenance(archive.distinct(), visited)
 
 
 def channel_frontier(spark: SparkSession, folder: str) -> DataFrame:

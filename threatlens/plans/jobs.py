@@ -20,25 +20,24 @@ from threatlens.operators import reports as R
 from threatlens.operators import stix as S
 from threatlens.sources import archive as AR
 from threatlens.sources import files
-from threatlens.sources.tables import keyword_list, read_table
+from threatlens.sources.tables import read_table, watch_list
 from threatlens.session import fresh_work_dir, keep
 
 COLLECT_COLUMNS = ["channel", "message_id", "depth", "sender_id", "date", "message", "channel_name",
                    "affiliated_channel", "urls", "ips", "hashes", "compound"]
 
 
-def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str], lexicon: DataFrame,
+def collect(archive: DataFrame, links: DataFrame, keywords: Sequence[str] | DataFrame, lexicon: DataFrame,
             out_dir: str, n: int = 1000, depth: int = 2, batch_size: int = 100) -> dict:
     """Discover channels, keep each visited channel's newest keyword hits, enrich them, and write
     CSV batches, the consolidated dataset and the collection report under ``out_dir``.
 
     Returns the kept rows plus the paths written.
     """
-    current = AR.current_messages(archive).transform(keep)
-    visited = G.discover(current, links, keywords, depth, n)
-    kept = G.passing_messages(current.join(visited.select("channel"), "channel", "left_semi"),
-                              keywords, n)
-    tagged = kept.join(visited.select("channel", "depth", "parent_name"), "channel")
+    # Only keyword hits are stored; discovery and the result both start from them.
+    passing = G.passing_messages(AR.current_messages(archive), keywords, n).transform(keep)
+    visited = G.discover(archive, links, keywords, depth, edges=G.mention_edges(passing))
+    tagged = passing.join(visited.select("channel", "depth", "parent_name"), "channel")
     enriched = M.enrich_messages(tagged, lexicon, affiliated=F.col("parent_name"), keep=("depth",))
     enriched = enriched.withColumn("sentiment", F.struct("neg", "neu", "pos", "compound")).transform(keep)
     batch_path = files.write_message_batches(enriched, f"{out_dir}/batches", batch_size)
@@ -80,9 +79,11 @@ def export(batches: DataFrame, report: DataFrame, out_dir: str, as_of: str,
     Rows with invalid dates are set aside and counted. Returns one row per exported object.
     """
     rejected = S.rejected_rows(batches).count()
-    objects = S.stix_objects(batches, report, as_of, source_name).transform(keep)
+    others = S.objects_without_report(batches, as_of, source_name).transform(keep)
+    summary = S.stix_report(others, report, as_of, source_name).transform(keep)
     bundle_id = f"bundle--{uuid.uuid5(uuid.NAMESPACE_URL, source_name + '|' + as_of)}"
-    bundle_path = files.write_bundle_document(objects, bundle_id, out_dir)
+    bundle_path = files.write_lines(S.bundle_lines(others, summary, bundle_id, as_of), out_dir)
+    objects = others.unionByName(summary.select(F.lit("report").alias("type"), "name"), allowMissingColumns=True)
     js = F.col("json")
     table = objects.select(
         F.col("type").alias("object_type"), "name",
@@ -100,7 +101,7 @@ AS_OF = "2026-01-01T00:00:00Z"
 
 def collect_threat_messages(spark: SparkSession, folder: str) -> DataFrame:
     res = collect(read_table(spark, folder, "chat_archive"), read_table(spark, folder, "initial_links"),
-                  keyword_list(read_table(spark, folder, "watch_keywords")),
+                  watch_list(read_table(spark, folder, "watch_keywords")),
                   M.merge_lexicon(read_table(spark, folder, "sentiment_terms")).select("term", "valence"),
                   fresh_work_dir(spark, "collect"))
     return res["messages"]

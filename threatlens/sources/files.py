@@ -230,20 +230,13 @@ def write_bundles(bundles: DataFrame, root: str) -> str:
     return path
 
 
-def write_bundle_document(objects: DataFrame, bundle_id: str, root: str) -> str:
-    """Write all objects as one STIX bundle, an object a line, whatever their number.
+def write_lines(lines: DataFrame, root: str) -> str:
+    """Write each ``value`` as a line of text, ordered by ``part`` and ``id``, under a new folder.
 
-    The part files of the new folder hold the lines in order: read one after another they are a
-    single JSON document, and no row holds more than one object.
+    The part files hold the lines in order: read one after another they are a single document.
     """
     path = f"{root.rstrip('/')}/bundle-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    spark = objects.sparkSession
-    first = objects.agg(F.min("id")).first()[0]
-    lines = objects.select(F.lit(1).alias("part"), "id", F.concat(
-        F.when(F.col("id") == F.lit(first), "").otherwise(","), "json").alias("value"))
-    head = f'{{"type":"bundle","id":"{bundle_id}","objects":['
-    ends = spark.createDataFrame([(0, "", head), (2, "", "]}")], lines.schema)
-    lines.unionByName(ends).orderBy("part", "id").select("value").write.text(path)
+    lines.orderBy("part", "id").select("value").write.text(path)
     return path
 
 

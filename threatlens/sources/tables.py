@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Configuration tables are collected to the driver only below this many rows.
 CONFIG_ROWS_LIMIT = 100_000
+# More keywords than this are joined with the texts instead of being written into a pattern.
+INLINE_KEYWORDS = 1_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,8 +30,16 @@ def collect_small(df: DataFrame, limit: int = CONFIG_ROWS_LIMIT) -> list:
     return rows
 
 
+def watch_list(keywords: DataFrame, column: str = "keyword") -> list[str] | DataFrame:
+    """Watch keywords as a list, or as a table of one column ``keyword`` where they are too many to be
+    part of an expression. Both serve wherever messages are filtered by keywords."""
+    rows = keywords.select(F.col(column).alias("keyword")).where("keyword is not null")
+    few = rows.limit(INLINE_KEYWORDS + 1).collect()
+    return [row[0] for row in few] if len(few) <= INLINE_KEYWORDS else rows
+
+
 def keyword_list(keywords: DataFrame, column: str = "keyword") -> list[str]:
-    """Watch keywords as stored (a bounded configuration list)."""
+    """Watch keywords of a stream, which can't join them in steps (a bounded configuration list)."""
     return [r[0] for r in collect_small(keywords.select(column)) if r[0] is not None]
 
 
