@@ -28,6 +28,43 @@ def test_hand_checked(spark):
     assert got[5]["compound"] < -0.5812
 
 
+def test_phrases(spark):
+    """Sums of valences worked out by hand; compound is the sum over the root of its square plus 15."""
+    lex = lexicon(spark, [("bad", -2.5), ("great", 3.0), ("kind", 2.4), ("death", -2.9), ("bomb", -2.2), ("more", 1.0)])
+    cases = {
+        "it was never so great": (3.0 + 0.293) * 1.5 * 1.25,  # "so" is a booster, and counts again for the word before "never"
+        "never was this great": (3.0 * 1.25),
+        "the least great plan": 3.0 * -0.74,
+        "at least great plan": 3.0,
+        "a kind of plan": 0.0,
+        "they were kind people": 2.4,
+        "more of it": 0.0,
+        "this is the bomb": 3.0,
+        "it gave the kiss of death": -1.5,
+        "that is kind of bad": -2.5 - 0.293,
+    }
+    got = scores(spark, list(cases), lex)
+    for i, (text, total) in enumerate(cases.items()):
+        assert abs(got[i]["compound"] - total / (total * total + 15) ** 0.5) < 1e-4, text
+
+
+def test_parts_add_up_to_the_score(spark, folder):
+    from threatlens.plans.archive import explain_threat_scores
+
+    lex = lexicon(spark, [("attack", -2.0), ("good", 1.9)])
+    df = spark.createDataFrame([(1, "Not a very bad attack, but a good day!! ATTACK")], "id int, t string")
+    row = S.score_frame(df, lex, ["id"], "t", parts_col="parts").first()
+    parts = [(p.position, p.word, p.valence, p.modifiers) for p in row.parts]
+    assert parts == [(3, "attack", -2.0, ["not", "very", "but"]), (5, "good", 1.9, ["but"]), (7, "ATTACK", -2.0, ["but"]), (None, "!!", None, [])]
+    total = sum(p.value for p in row.parts)
+    assert abs(row.sentiment.compound - total / (total * total + 15) ** 0.5) < 1e-4
+    shares = {}
+    for r in explain_threat_scores(spark, folder).collect():
+        assert r["compound"] <= -0.5
+        shares[r["channel"], r["message_id"]] = shares.get((r["channel"], r["message_id"]), 0) + r["share"]
+    assert shares and all(abs(s - 1) < 1e-9 for s in shares.values())
+
+
 def test_map_and_join_paths_agree(spark, folder):
     terms = read_table(spark, folder, "sentiment_terms")
     lex = M.merge_lexicon(terms).select("term", "valence")

@@ -6,14 +6,18 @@ The scorer follows VADER's published rules over a caller-supplied lexicon:
    two characters or fewer, and drop one-character tokens.
 2. Look up the lower-cased token. An all-capitals hit in mixed-case text gains 0.733 in magnitude.
 3. Look back up to three tokens that are not lexicon words: a booster or dampener shifts the
-   magnitude by 0.293, scaled by 1, 0.95 or 0.9 with distance; a negator multiplies by -0.74.
+   magnitude by 0.293, scaled by 1, 0.95 or 0.9 with distance; a negator multiplies by -0.74, but
+   ``never so`` and ``never this`` raise it. ``least`` right before the word negates it as well, unless
+   ``at`` or ``very`` stands before that. Boosters themselves, and ``kind`` of ``kind of``, weigh nothing.
+   With a third such token before it, a word in or next to an idiom takes the idiom's valence, and
+   ``kind of`` and its like before it take off 0.293.
 4. Valences before the first ``but`` are halved and those after it multiplied by 1.5.
 5. ``!`` adds 0.292 each (at most four); two or three ``?`` add 0.18 each, more add 0.96.
 6. ``compound = s / sqrt(s^2 + 15)`` to four places; ``pos``, ``neg`` and ``neu`` are the shares
    of ``sum(v + 1)`` over positive tokens, ``sum(|v| + 1)`` over negative ones and the count of
    neutral tokens, to three places.
 
-Idiom and "kind of" special cases are not modelled. All work stays in JVM expressions: a small
+All work stays in JVM expressions: a small
 lexicon becomes a literal map, a large one is joined to the exploded tokens (``score_frame``).
 """
 
@@ -65,6 +69,15 @@ BOOSTERS_DOWN = [
     "slight", "slightly", "somewhat", "sorta", "sortof", "sort-of",
 ]
 
+# Two-word dampeners (VADER's booster list).
+DAMPENING_PHRASES = ["just enough", "kind of", "sort of"]
+
+# Valences of idioms (VADER's list of special cases).
+IDIOMS = {
+    "the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0,
+    "cut the mustard": 2.0, "kiss of death": -1.5, "hand to mouth": -2.0,
+}
+
 # A lexicon with at most this many terms is inlined as a literal map; larger ones are joined.
 MAP_LOOKUP_LIMIT = 512
 # A lexicon is broadcast to the join only below this many terms.
@@ -100,13 +113,27 @@ def _lit_array(words: Sequence[str]) -> Column:
     return F.array(*[F.lit(w) for w in words])
 
 
+def _phrase_valence(low: Column, i: Column, v: Column, phrased: Column) -> Column:
+    """The valence ``v`` of token ``i`` after the idioms and dampening phrases it touches, if ``phrased``."""
+    def phrase(first: int, last: int) -> Column:
+        return F.array_join(F.slice(low, i + first + 1, last - first + 1), " ")
+
+    idioms = lexicon_map(sorted(IDIOMS.items()))
+    before = [F.try_element_at(idioms, phrase(*span)) for span in ((-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))]
+    after = [F.try_element_at(idioms, phrase(*span)) for span in ((0, 2), (0, 1))]
+    dampened = phrase(-3, -2).isin(*DAMPENING_PHRASES) | phrase(-2, -1).isin(*DAMPENING_PHRASES)
+    return F.coalesce(F.when(phrased, F.coalesce(*after, *before)), v) + F.when(phrased & dampened, B_DECR).otherwise(0.0)
+
+
 def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column], Column],
-               out_col: str) -> DataFrame:
+               out_col: str, parts_col: str | None = None) -> DataFrame:
     """Add the sentiment struct of ``text_col`` to ``df``.
 
     ``lookup(i, word)`` gives the valence of the 0-based token ``i`` whose lower-cased form is
     ``word``, or null when it is not a lexicon term. Intermediates are staged as columns so each
-    is computed once per row.
+    is computed once per row. ``parts_col`` adds what the compound score is made of: an array of
+    ``position``, ``word``, its ``valence`` in the lexicon, the ``value`` it has in the text, and the
+    ``modifiers`` found before it; marks of emphasis stand at the end as one word without a position.
     """
     text = F.col(text_col)
     staged = df.withColumn("_tok", tokens(text))
@@ -125,6 +152,7 @@ def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column],
         "_negw": F.transform(low, lambda w: w.isin(*NEGATORS) | w.endswith("n't")),
         "_caps": F.transform(tok, _is_caps),
         "_but": F.array_position(low, F.lit("but")) - 1,
+        "_phrased": F.array_join(low, " ").rlike("|".join([*IDIOMS, *DAMPENING_PHRASES])),
     })
     lex, shift_w, neg_w, caps = F.col("_lex"), F.col("_shift"), F.col("_negw"), F.col("_caps")
     but_at = F.col("_but")
@@ -144,14 +172,25 @@ def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column],
                 (raw != 0) & F.get(caps, k) & cap_diff,
                 F.when(v > 0, C_INCR).otherwise(-C_INCR)).otherwise(0.0)
             shifted = v + shift * scale
-            return F.when(usable, F.when(F.get(neg_w, k), shifted * N_SCALAR).otherwise(shifted)
-                          ).otherwise(v)
+            stressed = F.when(j == 2, never(2) & so(1)).when(j == 3, (never(3) & so(2)) | so(1)).otherwise(False)
+            factor = F.when(stressed, F.when(j == 2, 1.5).otherwise(1.25)).when(F.get(neg_w, k), N_SCALAR).otherwise(1.0)
+            return F.when(usable, shifted * factor).otherwise(v)
+
+        def back(number: int) -> Column:
+            return F.coalesce(F.get(low, i - number), F.lit(""))
+
+        def never(number: int) -> Column:
+            return back(number) == "never"
+
+        def so(number: int) -> Column:
+            return back(number).isin("so", "this")
 
         v = F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base + cap, look_back)
-        v = F.when(base.isNull(), F.lit(0.0)).otherwise(v)
-        return (F.when((but_at >= 0) & (i < but_at), v * 0.5)
-                .when((but_at >= 0) & (i > but_at), v * 1.5)
-                .otherwise(v))
+        v = _phrase_valence(low, i, v, F.col("_phrased") & (i >= 3) & F.get(lex, i - 3).isNull())
+        least = (back(1) == "least") & F.get(lex, i - 1).isNull() & ~back(2).isin("at", "very")
+        silent = F.get(low, i).isin(*BOOSTERS_UP, *BOOSTERS_DOWN) | ((F.get(low, i) == "kind") & (F.coalesce(F.get(low, i + 1), F.lit("")) == "of"))
+        side = F.when((but_at >= 0) & (i < but_at), 0.5).when((but_at >= 0) & (i > but_at), 1.5).otherwise(1.0)
+        return F.when(base.isNull() | silent, F.lit(0.0)).otherwise(v * F.when(least, N_SCALAR).otherwise(1.0) * side)
 
     n = F.size(tok)
     staged = staged.withColumn("_vals", F.when(
@@ -188,7 +227,16 @@ def add_scores(df: DataFrame, text_col: str, lookup: Callable[[Column, Column],
         F.when(has, F.round(F.abs(padj / safe), 3)).otherwise(zero).alias("pos"),
         F.when(has, compound).otherwise(zero).alias("compound"),
     )
-    helpers = ["_tok", "_low", "_capdiff", "_lex", "_shift", "_negw", "_caps", "_but", "_vals", "_raw", "_punct", "_psum", "_nsum",
+    if parts_col:
+        def modifiers(i: Column) -> Column:
+            near = [F.when((i >= j) & F.get(lex, i - j).isNull() & ((F.get(shift_w, i - j) != 0) | F.get(neg_w, i - j)), F.get(low, i - j)) for j in (3, 2, 1)]
+            return F.array_compact(F.array(*near, F.when((but_at >= 0) & (but_at != i), F.lit("but"))))
+
+        words = F.transform(vals, lambda v, i: F.struct(i.alias("position"), F.get(tok, i).alias("word"), F.get(lex, i).alias("valence"), v.alias("value"), modifiers(i).alias("modifiers")))
+        marks = F.struct(F.lit(None).cast("int").alias("position"), F.regexp_replace(text, "[^!?]", "").alias("word"),
+                         F.lit(None).cast("double").alias("valence"), (s_ - raw).alias("value"), F.array().cast("array<string>").alias("modifiers"))
+        staged = staged.withColumn(parts_col, F.filter(F.concat(words, F.array(marks)), lambda part: part["value"] != 0))
+    helpers = ["_tok", "_low", "_capdiff", "_lex", "_shift", "_negw", "_caps", "_but", "_phrased", "_vals", "_raw", "_punct", "_psum", "_nsum",
                "_neu", "_s", "_padj", "_nadj", "_total"]
     return staged.withColumn(out_col, result).drop(*helpers)
 
@@ -203,7 +251,7 @@ def lexicon_map(pairs: Sequence[tuple[str, float]]) -> Column:
 
 
 def score_frame(df: DataFrame, lexicon: DataFrame, key_cols: Sequence[str], text_col: str,
-                out_col: str = "sentiment") -> DataFrame:
+                out_col: str = "sentiment", parts_col: str | None = None) -> DataFrame:
     """Add a sentiment struct column to ``df`` scored against ``lexicon(term, valence)``.
 
     ``key_cols`` must identify rows uniquely. A lexicon of at most ``MAP_LOOKUP_LIMIT`` terms is
@@ -216,7 +264,7 @@ def score_frame(df: DataFrame, lexicon: DataFrame, key_cols: Sequence[str], text
     if len(small) <= MAP_LOOKUP_LIMIT:
         pairs = sorted((r["term"], r["valence"]) for r in small if r["term"] is not None)
         lmap = lexicon_map(pairs)
-        return add_scores(df, text_col, lambda i, word: F.try_element_at(lmap, word), out_col)
+        return add_scores(df, text_col, lambda i, word: F.try_element_at(lmap, word), out_col, parts_col)
     keys = list(key_cols)
     tok = df.select(*keys, tokens(text_col).alias("_tok"))
     exploded = tok.select(*keys, F.posexplode("_tok").alias("_pos", "_word"))
@@ -228,7 +276,7 @@ def score_frame(df: DataFrame, lexicon: DataFrame, key_cols: Sequence[str], text
     joined = df.join(hits, keys, "left").withColumn(
         "_hits", F.coalesce(F.col("_hits"), F.create_map().cast("map<int,double>")))
     hm = F.col("_hits")
-    return add_scores(joined, text_col, lambda i, word: F.try_element_at(hm, i), out_col
+    return add_scores(joined, text_col, lambda i, word: F.try_element_at(hm, i), out_col, parts_col
                       ).drop("_hits")
 
 

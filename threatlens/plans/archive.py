@@ -22,7 +22,7 @@ from threatlens.sources import archive as AR
 from threatlens.sources import files
 from threatlens.sources.tables import read_table, watch_list
 from threatlens.functions import sentiment
-from threatlens.session import fresh_work_dir
+from threatlens.session import fresh_work_dir, keep
 
 KEY = ["channel", "message_id"]
 
@@ -152,6 +152,24 @@ def score_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+def explain_threat_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """What made each High message negative: one row per word (or marks of emphasis) that counts.
+
+    ``value`` is the word's weight in the text after the ``modifiers`` before it, ``share`` its part of
+    the message's score; a message's shares add up to 1, and words that speak against the level have
+    negative ones. ``false_alarm`` marks messages that a single word makes High.
+    """
+    cur = current(spark, folder).select(*KEY, "text")
+    scored = sentiment.score_frame(cur, _merged_lexicon(spark, folder), KEY, "text", parts_col="parts")
+    # Stored first: Spark would otherwise work out the score once more inside the filter.
+    kept = scored.select(*KEY, "sentiment", "parts").transform(keep)
+    high = kept.where(sentiment.threat_level("sentiment.compound", "collect") == "High")
+    total = F.aggregate("parts", F.lit(0.0), lambda sum_, part: sum_ + part["value"])
+    negative = F.size(F.filter("parts", lambda part: (part["value"] < 0) & part["position"].isNotNull()))
+    return (high.select(*KEY, F.col("sentiment.compound").alias("compound"), total.alias("total"), (negative == 1).alias("false_alarm"), F.explode("parts").alias("part"))
+            .select(*KEY, "compound", "part.*", (F.col("part.value") / F.col("total")).alias("share"), "false_alarm"))
+
+
 def length_ratio_scores(texts):
     """Example caller-supplied scorer: compound = characters / (characters + 100)."""
     import pandas as pd
