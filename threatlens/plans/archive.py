@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from threatlens.functions import channels as CH
 from threatlens.functions import iocs, text
 from threatlens.operators import aggregates as A
+from threatlens.operators import changes
 from threatlens.operators import graph as G
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
@@ -218,6 +219,14 @@ def channel_threat_overview(spark: SparkSession, folder: str) -> DataFrame:
                                      _base_lexicon(spark, folder))
 
 
+def edit_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.edit_drift(read_table(spark, folder, "message_snapshots"))
+
+
+def channel_repost_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.repost_flow(current(spark, folder))
+
+
 def ioc_sightings(spark: SparkSession, folder: str) -> DataFrame:
     return I.ioc_sightings(current(spark, folder))
 
