@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from threatlens.llm import (bpe, chat, decontamination, language, licenses, mixing, near_copies, passages, quality, ranked_search,
                             token_counts, vectors)
-from threatlens.llm.storage import lasting_dir
 from threatlens.operators.sequence import with_sequence
+from threatlens.session import fresh_work_dir
 from threatlens.sources.tables import read_table
 
 
@@ -33,13 +33,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def token_totals(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:
+def token_totals(spark: SparkSession, folder: str, limit: int = 512, cache: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it passes the token limit of a sequence.
 
-    Counts are kept in the shared work folder, for later runs as well.
+    ``cache`` names a lasting folder of counts that later runs use again; without it every text is
+    encoded.
     """
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"),
-                                       lasting_dir(spark, "token-counts"))
+                                       cache or fresh_work_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
