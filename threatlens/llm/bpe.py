@@ -126,11 +126,12 @@ class Codec:
 
     def _learn(self, words: list[str]) -> None:
         """Find the tokens of words that are no single token."""
-        for word in [word for word in words if len(word.encode()) > LONG_WORD]:
-            ids = np.array(merge_long_word(word.encode(), self.ranks), np.int32)
-            self._remember([word], ids, np.array([len(ids)]))
-        words = [word for word in words if word not in self.known]
         raw = [word.encode() for word in words]
+        long = [i for i, r in enumerate(raw) if len(r) > LONG_WORD]
+        if long:
+            found = [merge_long_word(raw[i], self.ranks) for i in long]
+            self._remember([words[i] for i in long], np.array(list(chain.from_iterable(found)), np.int32), np.array([len(f) for f in found]))
+            words, raw = ([x for x, r in zip(of, raw, strict=True) if len(r) <= LONG_WORD] for of in (words, list(raw)))
         sizes = np.cumsum([len(r) for r in raw])
         start = 0
         while start < len(raw):
