@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions.text import drop_invalid_utf8
 from threatlens.operators.incremental import messages_since_cursor
+from threatlens.operators.messages import prepare_messages
 from threatlens.sources import archive as AR
 from threatlens.sources.tables import read_table
 
@@ -53,6 +54,14 @@ def test_message_exactly_at_cursor_is_dropped(spark):
     assert {r["channel"]: r["last_ts"] for r in advanced.collect()} == {"a": t + dt.timedelta(seconds=1), "b": t}
 
 
+def test_prepared_from_the_raw_message(spark):
+    """A broken byte, made up for the test, ends the address that it follows."""
+    raw = F.concat(F.lit("http://a.example/x"), F.unhex(F.lit("FF")).cast("string"), F.lit("y"))
+    batch = spark.range(1).select(F.lit("f").alias("batch_file"), F.lit(1).alias("row_no"), F.lit("2024-01-01 00:00:00").alias("date"), raw.alias("message"))
+    row = prepare_messages(batch, spark.createDataFrame([("bad", -2.5)], "term string, valence double")).select("urls").first()
+    assert row.urls == ["http://a.example/x"]
+
+
 def test_invalid_utf8_removed(spark):
     df = spark.createDataFrame([("61FF62",), ("C3A9",), (None,)], "h string").select(
         F.unhex("h").cast("string").alias("s"))

@@ -159,13 +159,13 @@ def prepare_messages(batches: DataFrame, lexicon: DataFrame,
     kept = conform_schema(parse_message_dates(batches)).withColumn("raw_message", F.col("message"))
     df = normalize_text_fields(kept)
     df = df.withColumn("clean_text", text.clean_text("message"))
-    scored = sentiment.score_frame(df, lexicon, list(key_cols), "message")
+    scored = sentiment.score_frame(df, lexicon, list(key_cols), "raw_message")
     return scored.select(
         *key_cols, "ts", "sender_id", F.col("raw_message").alias("message"), "channel_name",
         "affiliated_channel", "clean_text",
-        iocs.full_urls("message").alias("urls"),
-        iocs.ipv4_candidates("message").alias("ips"),
-        iocs.hashes("message", "analyze").alias("hashes"),
+        iocs.full_urls("raw_message").alias("urls"),
+        iocs.ipv4_candidates("raw_message").alias("ips"),
+        iocs.hashes("raw_message", "analyze").alias("hashes"),
         F.col("sentiment.compound").alias("compound"),
         sentiment.threat_level(F.col("sentiment.compound"), "analyze").alias("threat_level"),
     )
