@@ -18,6 +18,10 @@ AWKWARD = [
 ]
 
 
+def unreadable(spark, root):
+    return sorted(r.batch_file for r in files.batch_files(spark, root).where("not readable").collect())
+
+
 def awkward_rows(spark):
     rows = []
     for i, t in enumerate(AWKWARD):
@@ -66,7 +70,7 @@ def test_reordered_and_missing_columns_align(spark):
     assert got["a.csv"]["message"] == "multi\nline" and got["a.csv"]["sender_id"] == "7"
     assert got["a.csv"]["hashes"] is None and got["b.csv"]["hashes"] == "abc"
     assert got["a.csv"]["row_no"] == 1
-    assert files.unreadable_batch_files(spark, root, back) == ["c.csv"]
+    assert unreadable(spark, root) == ["c.csv"]
 
 
 def test_union_aligns_by_name(spark, folder):
@@ -113,4 +117,14 @@ def test_wide_batch_file_reads_completely(spark, tmp_path):
     table = files.read_message_batches(spark, str(tmp_path))
     got = {r["batch_file"]: (r["message"], r["date"]) for r in table.collect()}
     assert got == {"wide.csv": ("hello", "2024-01-01 00:00:00"), "short.csv": ("hi", None)}
-    assert files.unreadable_batch_files(spark, str(tmp_path), table) == ["other.csv"]
+    assert unreadable(spark, str(tmp_path)) == ["other.csv"]
+
+
+def test_files_without_records_are_readable(spark, tmp_path):
+    (tmp_path / "day 1+2").mkdir()
+    (tmp_path / "day 1+2" / "none.csv").write_text("Date,Message\n")
+    (tmp_path / "day 1+2" / "one.csv").write_text("Date,Message\n,hi\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert unreadable(spark, str(tmp_path)) == ["empty.csv"]
+    assert files.batch_files(spark, str(tmp_path)).count() == 3
+    assert [r.batch_file for r in files.read_message_batches(spark, str(tmp_path)).collect()] == ["day 1+2/one.csv"]

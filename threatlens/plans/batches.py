@@ -13,6 +13,7 @@ from threatlens.functions import dates, sentiment
 from threatlens.operators import aggregates as A
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
+from threatlens.operators import repairs
 from threatlens.operators import reports as R
 from threatlens.sources import files
 from threatlens.sources.tables import read_table
@@ -155,3 +156,10 @@ def write_message_batches(spark: SparkSession, folder: str) -> DataFrame:
     written = files.write_message_batches(rows, out, batch_size=100)
     return files.read_message_batches(spark, written, with_file=True).select(
         F.col("batch_file").alias("file"), *files.BATCH_FIELDS)
+
+
+def backfill_stored_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose stored indicators differ from their message's; all rows are stored by day, corrected."""
+    rows = batches(spark, folder)
+    repairs.write_corrected(repairs.by_day(rows), fresh_work_dir(spark, "corrected"))
+    return repairs.list_differences(rows)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,7 +35,8 @@ CSV_READ_OPTIONS = {"header": "false", "multiLine": "true", "quote": '"', "escap
                     "mode": "PERMISSIVE"}
 
 
-def _snapshot_name() -> str:
+def new_snapshot() -> str:
+    """A folder name that no run has used; later ones sort last."""
     return f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -45,22 +46,22 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[str]:
+def snapshots(spark: SparkSession, root: str, prefix: str = "snapshot-") -> list[str]:
     """Names of the complete snapshots under ``root``, oldest first."""
     fs, p = _hadoop_fs(spark, root)
     return sorted(s.getPath().getName() for s in (fs.listStatus(p) if fs.exists(p) else [])
-                  if s.isDirectory() and s.getPath().getName().startswith("snapshot-")
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix)
                   and fs.exists(s.getPath().suffix("/_SUCCESS")))
 
 
 def has_snapshot(spark: SparkSession, root: str) -> bool:
     """Whether anything was saved under ``root`` yet."""
-    return bool(_snapshots(spark, root))
+    return bool(snapshots(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str:
     """The newest complete snapshot folder under ``root``."""
-    names = _snapshots(spark, root)
+    names = snapshots(spark, root)
     if not names:
         raise FileNotFoundError(f"no complete snapshot under {root}")
     return f"{root.rstrip('/')}/{names[-1]}"
@@ -69,7 +70,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> str:
 def write_json_document(df: DataFrame, root: str) -> str:
     """Save a one-row frame as one JSON document in a new snapshot under ``root``; readers take
     the latest snapshot, so a later save replaces the document without deleting files."""
-    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    path = f"{root.rstrip('/')}/{new_snapshot()}"
     df.coalesce(1).write.option("ignoreNullFields", "false").json(path)
     return path
 
@@ -87,7 +88,7 @@ def read_json_document(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_snapshot(df: DataFrame, root: str) -> str:
     """Write ``df`` as a new Parquet snapshot under ``root``; readers take the newest one."""
-    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    path = f"{root.rstrip('/')}/{new_snapshot()}"
     df.write.parquet(path)
     return path
 
@@ -98,7 +99,7 @@ def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
     The snapshot counts only once all of them are written, so readers never see one table of this run
     beside another of an earlier run.
     """
-    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    path = f"{root.rstrip('/')}/{new_snapshot()}"
     for name, df in tables.items():
         df.write.parquet(f"{path}/{name}")
         spark = df.sparkSession
@@ -110,7 +111,7 @@ def commit_tables(tables: dict[str, DataFrame], root: str) -> str:
 def consolidate(batches: DataFrame, root: str) -> str:
     """Write every batch row once per occurrence as a dataset partitioned by day (null for
     invalid dates), as a new snapshot that replaces earlier ones for readers."""
-    path = f"{root.rstrip('/')}/{_snapshot_name()}"
+    path = f"{root.rstrip('/')}/{new_snapshot()}"
     day = F.to_date(dates.parse_collector_date("date"))
     # Days of usual size get one file; the rebalance splits a day that holds much of the data.
     (batches.withColumn("day", day).hint("rebalance", "day")
@@ -151,14 +152,30 @@ def write_message_batches(enriched: DataFrame, root: str, batch_size: int = 100)
     return path
 
 
-def _widest_header(spark: SparkSession, root: str) -> int:
-    """The largest number of fields in the first line of any CSV file under ``root``."""
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-             .option("ignoreCorruptFiles", "true").text(root)
-             .select(F.col("_metadata.file_path").alias("file"), "value",
-                     F.monotonically_increasing_id().alias("seq")))
-    first = lines.groupBy("file").agg(F.min_by("value", "seq").alias("header"))
-    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+def _text_lines(spark: SparkSession, root: str) -> DataFrame:
+    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
+            .option("ignoreCorruptFiles", "true").text(root))
+
+
+def _first_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The first line (``header``) of every CSV file under ``root`` that has one."""
+    lines = _text_lines(spark, root).select(
+        _relative(spark, root, F.col("_metadata.file_path")).alias("batch_file"), "value",
+        F.monotonically_increasing_id().alias("seq"))
+    return lines.groupBy("batch_file").agg(F.min_by("value", "seq").alias("header"))
+
+
+def batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every CSV file under ``root`` (``batch_file``) and whether it is ``readable``: it has a header that
+    names a message column. A file without records can be readable, an empty one is not.
+
+    The names come from the listing that Spark makes of the folder, as its readers skip empty files.
+    """
+    names = spark.createDataFrame([(name,) for name in _text_lines(spark, root).inputFiles()], "file string")
+    listed = names.select(_relative(spark, root, F.col("file")).alias("batch_file"))
+    named = F.col("header").rlike('(^|,)"?Message"?(,|$)')
+    return listed.join(_first_lines(spark, root), "batch_file", "left").select(
+        "batch_file", F.coalesce(named, F.lit(False)).alias("readable"))
 
 
 def read_message_batches(spark: SparkSession, root: str, pattern: str = "**/*.csv",
@@ -169,9 +186,10 @@ def read_message_batches(spark: SparkSession, root: str, pattern: str = "**/*.cs
     records stay in order within one task, and its first record is its header. Every field is
     mapped to the column its file's header names, so files with other column orders or
     without a column line up (a missing column is null). Files whose header lacks a Message
-    column, or that cannot be read, give no rows; ``unreadable_batch_files`` lists them.
+    column, or that cannot be read, give no rows; ``batch_files`` tells which these are.
     """
-    cols = [f"_c{i}" for i in range(_widest_header(spark, root))]
+    widest = _first_lines(spark, root).agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+    cols = [f"_c{i}" for i in range(widest)]
     schema = ", ".join(f"{c} string" for c in cols)
     raw = (spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.csv").schema(schema).csv(root)
@@ -185,44 +203,23 @@ def read_message_batches(spark: SparkSession, root: str, pattern: str = "**/*.cs
     body = body.where(F.array_contains(F.array(*[F.col("h" + c) for c in cols]), "Message"))
     mapped = {field: F.coalesce(*[F.when(F.col("h" + c) == header, F.col(c)) for c in cols])
               for header, field in HEADER_TO_FIELD.items()}
-    root_path = _strip_scheme(F.lit(_qualified(spark, root).rstrip("/") + "/"))
-    rel = F.substring(_strip_scheme(F.col("_path")), F.length(root_path) + 1, 1 << 30)
-    out = body.select(rel.alias("batch_file"), F.col("_pos").cast("long").alias("row_no"),
+    out = body.select(_relative(spark, root, F.col("_path")).alias("batch_file"), F.col("_pos").cast("long").alias("row_no"),
                       *[mapped[f].alias(f) for f in BATCH_FIELDS])
     return out if with_file else out.drop("batch_file")
 
 
-def unreadable_batch_files(spark: SparkSession, root: str, table: DataFrame) -> list[str]:
-    """Batch files under ``root`` that contributed no header to ``table`` (driver-side listing
-    of file names only)."""
+def _relative(spark: SparkSession, root: str, path: Column) -> Column:
+    """A file's path below ``root``. Spark gives the whole path as a URL."""
     fs, p = _hadoop_fs(spark, root)
-    it = fs.listFiles(p, True)
-    found = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().toString()
-        if name.endswith(".csv"):
-            found.append(name)
-    seen = {r[0] for r in table.select("batch_file").distinct().collect()}
-    base = _qualified(spark, root).rstrip("/") + "/"
-    rel = [_strip_scheme_py(f)[len(_strip_scheme_py(base)):] for f in found]
-    return sorted(r for r in rel if r not in seen)
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    fs, p = _hadoop_fs(spark, path)
-    return fs.makeQualified(p).toString()
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    start = _strip_scheme(F.lit(fs.makeQualified(p).toString().rstrip("/") + "/"))
+    return F.substr(_strip_scheme(plain), F.length(start) + 1)
 
 
 def _strip_scheme(c):
     return F.regexp_replace(c, "^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
 
 
-def _strip_scheme_py(s: str) -> str:
-    import re
-    return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", s)
-
-
 def write_bundles(bundles: DataFrame, root: str) -> str:
     """Write each bundle's JSON as one line of text under a new folder."""
     path = f"{root.rstrip('/')}/bundles-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
