@@ -104,9 +104,14 @@ def test_licence_texts_and_file_headers(spark, documents):
         any later version."""
     rows = [(1, dict(licenses.TEXTS[1:2])["MIT"] + ", subject to the following conditions:"), (2, "Licensed under the MIT License"),
             (3, header.format("", 3)), (4, header.format("", 2)), (5, header.format("Lesser ", 3)),
-            (6, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+            (6, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+            (7, "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"), (8, "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+            (9, licenses.NOTICES["MPL-2.0"].replace("2.0", "1.1")), (10, licenses.NOTICES["BSD"] + " provided that two conditions are met"),
+            (11, licenses.NOTICES["BSD"] + " provided that: " + dict(licenses.TEXTS)["BSD-3-Clause"])]
     found = {(r.doc_id, r.license) for r in licenses.scan(documents(rows), templates).collect()}
-    assert found == {(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "GPL-2.0"), (6, "CC-BY-SA-4.0")}
+    assert found == {(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "GPL-2.0"), (5, "LGPL-3.0"), (6, "CC-BY-SA-4.0"),
+                     (7, "LGPL-3.0"), (8, "GPL-3.0"), (9, "MPL-1.1"), (10, "BSD"), (11, "BSD"), (11, "BSD-3-Clause")}
+    assert licenses.scan(documents([]), templates).isEmpty()
 
 
 def test_chat_layouts_and_marks_come_back(spark):
@@ -118,10 +123,14 @@ def test_chat_layouts_and_marks_come_back(spark):
         {"messages": [{"role": r, "content": t} for r, t in turns]},
         {"conversations": [{"from": "human", "value": turns[0][1]}, {"from": "gpt", "value": turns[1][1]}]}]
     texts = [json.dumps(r) for r in records] + [json.dumps({"other": 1}), "no json", None]
+    named = {"messages": [{"role": r, "content": t, "name": "N"} for r, t in turns]}
+    texts += [json.dumps(r) for r in [records[3] | {"id": 7}, records[1] | {"system": "be brief"}, named]]
     table = spark.createDataFrame(list(enumerate(texts)), "id long, record string")
     found = {r.id: r.turns for r in chat.record_turns(table, ["id"]).collect()}
     assert all([tuple(t) for t in found[i]] == turns for i in range(4))
     assert found[4] is found[5] is found[6] is None
+    assert [tuple(t) for t in found[8]] == [("system", "be brief"), *turns]
+    assert all([tuple(t) for t in found[i]] == turns for i in (7, 9))
     rows = spark.createDataFrame([(1, 1, *turns[1]), (1, 0, *turns[0]), (2, None, None, None)], "c long, turn int, role string, text string")
     back = {r.c: r for r in chat.read_turns(chat.format_turns(chat.join_turns(chat.table_turns(rows, ["c", "turn"]), "c", "turn"))).collect()}
     assert [tuple(t) for t in back[1].turns] == turns and back[1].loss_texts == [turns[1][1]]

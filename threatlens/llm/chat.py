@@ -1,7 +1,8 @@
 """Chat formatting: records of many layouts become canonical turns, then one training text each.
 
-A record's layout is known by a fingerprint: the hash of its nested field paths. For each known
-fingerprint there is a declared mapping to turns, an array of (role, text).
+A record's layout is known by a fingerprint: the hash of its nested field paths, as far as any mapping
+uses them, so that an id or a name beside them does not matter. For each known fingerprint there is a
+declared mapping to turns, an array of (role, text). A ``system`` text beside them becomes the first turn.
 """
 
 from __future__ import annotations
@@ -68,30 +69,44 @@ def _value_paths(value: object, at: str = "") -> Iterator[str]:
         yield at
 
 
-def fingerprint(paths: Iterable[str]) -> str:
-    return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
+def used_paths() -> set[str]:
+    """Paths of all fields that some mapping uses."""
+    return {path for fields in LAYOUTS for path in field_paths(StructType.fromDDL(fields))}
+
+
+def fingerprint(paths: Iterable[str], used: set[str]) -> str:
+    return hashlib.sha256("\n".join(sorted(used.intersection(paths))).encode()).hexdigest()
 
 
 def known_layouts() -> dict[str, tuple[str, str]]:
-    """Fields and mapping of each known layout by its fingerprint."""
-    return {fingerprint(field_paths(StructType.fromDDL(fields))): (fields, turns) for fields, turns in LAYOUTS.items()}
+    """Fields and mapping of each known layout by its fingerprint; the mapping takes ``r.system`` as well."""
+    system = "if(r.system is null, array(), array(named_struct('role', 'system', 'text', r.system)))"
+    used = used_paths()
+    return {fingerprint(field_paths(StructType.fromDDL(fields)), used): (f"{fields}, system string", f"concat({system}, {turns})")
+            for fields, turns in LAYOUTS.items()}
 
 
 def table_turns(table: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys and ``turns`` of a table whose other columns have one of the known layouts."""
+    """The keys and ``turns`` of a table whose other columns have one of the known layouts, or more columns."""
     fields = StructType([f for f in table.schema.fields if f.name not in keys])
-    layout = known_layouts().get(fingerprint(field_paths(fields)))
+    layout = known_layouts().get(fingerprint(field_paths(fields), used_paths()))
     if layout is None:
         raise ValueError(f"no mapping for the fields {sorted(set(field_paths(fields)))}")
-    record = table.select(*keys, F.struct(*[F.col(f"`{f.name}`") for f in fields]).alias("r"))
+    columns = [F.col(f"`{f.name}`") for f in fields]
+    if "system" not in fields.names:
+        columns.append(F.lit(None).cast("string").alias("system"))
+    record = table.select(*keys, F.struct(*columns).alias("r"))
     return record.select(*keys, F.expr(layout[1]).cast(TURNS).alias("turns"))
 
 
 def record_turns(records: DataFrame, keys: list[str], column: str = "record") -> DataFrame:
     """The keys and ``turns`` of JSON records of mixed layouts.
 
-    ``turns`` is null where the text is null, no JSON object or of an unknown layout.
+    ``turns`` is null where the text is null, no JSON object or of an unknown layout, such as one without
+    any message.
     """
+    used = used_paths()
+
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
@@ -100,7 +115,7 @@ def record_turns(records: DataFrame, keys: list[str], column: str = "record") ->
                     value = json.loads(text) if text else None
                 except ValueError:
                     value = None
-                found.append(fingerprint(_value_paths(value)) if isinstance(value, dict) else None)
+                found.append(fingerprint(_value_paths(value), used) if isinstance(value, dict) else None)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string())], [*batch.schema.names, "layout"])
 
     chosen = records.select(*keys, column)
