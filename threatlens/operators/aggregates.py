@@ -180,3 +180,15 @@ def channel_threat_overview(current: DataFrame, keywords: list[str] | DataFrame,
         F.count("*").alias("messages"), F.sum("n_urls").cast("long").alias("urls"),
         F.sum("n_ips").cast("long").alias("ips"), F.sum("n_hashes").cast("long").alias("hashes"),
         F.avg("sentiment.compound").alias("avg_compound"))
+
+
+def channel_sentiment_trend(analysed: DataFrame) -> DataFrame:
+    """Per channel and week (from Monday): messages, mean score, and the share of scores that mean a high threat.
+
+    Messages without a score count in ``messages`` only; rows without a channel are left out.
+    """
+    scored = F.count("compound")
+    return (analysed.where("channel is not null")
+            .groupBy(F.col("channel").alias("channel_name"), F.to_date(F.date_trunc("week", "ts")).alias("week_start"))
+            .agg(F.count("*").alias("messages"), F.avg("compound").alias("avg_compound"),
+                 F.try_divide(F.count_if(F.col("compound") <= -0.5), scored).alias("high_share")))

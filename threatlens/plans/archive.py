@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threatlens.functions import channels as CH
 from threatlens.functions import iocs, text
 from threatlens.operators import aggregates as A
-from threatlens.operators import changes
+from threatlens.operators import campaigns, changes
 from threatlens.operators import graph as G
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
@@ -231,6 +231,21 @@ def ioc_sightings(spark: SparkSession, folder: str) -> DataFrame:
     return I.ioc_sightings(current(spark, folder))
 
 
+def trace_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaigns of connected messages; each campaign's members are written as a table."""
+    found, members = campaigns.trace_campaigns(current(spark, folder))
+    members.write.parquet(fresh_work_dir(spark, "campaign-members"))
+    return found
+
+
+def indicators_missed_by_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.missed_by_keywords(current(spark, folder), _keywords(spark, folder))
+
+
+def recover_defanged_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.recover_defanged(current(spark, folder))
+
+
 def shared_iocs_between_channels(spark: SparkSession, folder: str) -> DataFrame:
     return I.shared_iocs_between_channels(current(spark, folder), 50)
 

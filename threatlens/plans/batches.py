@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threatlens.functions import dates, sentiment
 from threatlens.operators import aggregates as A
+from threatlens.operators import campaigns
 from threatlens.operators import indicators as I
 from threatlens.operators import messages as M
 from threatlens.operators import repairs
@@ -99,6 +100,14 @@ def channel_activity_span(spark: SparkSession, folder: str) -> DataFrame:
     return A.channel_activity_span(batches(spark, folder))
 
 
+def channel_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return A.channel_sentiment_trend(analysed(spark, folder))
+
+
+def ioc_reuse_across_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return campaigns.reuse_across_runs(read_table(spark, folder, "scheduled_batches"))
+
+
 def top_channels(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_channels(analysed(spark, folder))
 

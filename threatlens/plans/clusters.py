@@ -55,6 +55,12 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return sizes
 
 
+def cluster_topics(spark: SparkSession, folder: str) -> DataFrame:
+    _, vectors, groups = _prepared(spark, folder)
+    labels = C.cluster_labels(groups, C.exact_vector_pairs(vectors, groups, KEY), KEY)
+    return C.cluster_topics(labels, vectors, KEY)
+
+
 def cross_channel_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters whose documents carry two or more distinct channel names."""
     labels = _labels(spark, folder).where(F.col("cluster") != -1)

@@ -7,12 +7,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC wall clock, adaptive execution with skew handling.
+# Settings every job assumes: UTC wall clock, adaptive execution with skew handling, and streams that keep
+# their state on disk.
+STREAM_STATE = ("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    STREAM_STATE[0]: STREAM_STATE[1],
 }
 
 
@@ -47,8 +51,9 @@ def build_session(master: str = "local[8]", app: str = "threatlens", shuffle_par
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the settings that change results (time zone) on an existing session."""
+    """Pin the time zone, which changes results, and the streams' state store on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set(*STREAM_STATE)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

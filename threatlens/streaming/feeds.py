@@ -12,7 +12,7 @@ rows:
 
 "First arrival" means the earliest fetch: each micro-batch first keeps the earliest of its own
 fetches of a message, and the state store (``dropDuplicates``) then drops messages of earlier
-batches. So the result does not depend on how many files a trigger takes, as long as a later batch
+batches. That state is a message's key only, and lies on disk (``JOB_CONF``). So the result does not depend on how many files a trigger takes, as long as a later batch
 brings no earlier fetch, as with an append-only landing area.
 """
 
@@ -41,16 +41,21 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     def earliest(batches):
         import pyarrow as pa
 
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = pa.concat_tables([held, table]) if held is not None else table
-            table = table.sort_by([("fetched_at", "ascending")])
+        def shrink(tables):
+            table = pa.concat_tables(tables).sort_by([("fetched_at", "ascending")])
             places = table.select(["channel", "message_id"]).append_column("at", pa.array(range(len(table))))
             first = places.group_by(["channel", "message_id"], use_threads=False).aggregate([("at", "min")])
-            held = table.take(first["at_min"])
-        if held is not None:
-            yield from held.to_batches()
+            return table.take(first["at_min"])
+
+        held, fresh, rows = [], [], 0
+        for batch in batches:
+            fresh.append(pa.Table.from_batches([batch]))
+            rows += len(batch)
+            # New rows are merged when they are as many as those held, so each is sorted a few times only.
+            if rows >= sum(map(len, held)):
+                held, fresh, rows = [shrink(held + fresh)], [], 0
+        if held or fresh:
+            yield from shrink(held + fresh).to_batches()
 
     # A micro-batch's rows of one message meet in one partition, and only its messages are held.
     return stream.repartition(*KEY).mapInArrow(earliest, schema).dropDuplicates(KEY)
@@ -101,9 +106,9 @@ def stix_feed_stream(stream: DataFrame, watched_keys: DataFrame, cursor: DataFra
     ``watched_keys`` holds the lower-cased handles (``key``) of watched channels; ``cursor`` holds
     (channel, last_ts). Both are small static tables joined to the stream.
     """
-    fresh = first_arrivals(stream)
     keys = broadcast_if_small(watched_keys, CONFIG_ROWS_LIMIT)
-    watched = fresh.join(keys, CH.handle_key(fresh["channel"]) == keys["key"], "left_semi")
+    # All fetches of a message are in one channel, so only watched channels need state.
+    watched = first_arrivals(stream.join(keys, CH.handle_key(stream["channel"]) == keys["key"], "left_semi"))
     # The cursor holds one row per channel; it is broadcast only while its row count is small.
     cur = broadcast_if_small(cursor.select("channel", "last_ts"), CURSOR_BROADCAST_ROWS)
     new = (watched.join(cur, "channel", "left")
