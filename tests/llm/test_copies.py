@@ -51,6 +51,28 @@ def test_near_copies_equal_brute_force(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_a_passage_in_many_unlike_documents_joins_none(documents, monkeypatch):
+    """Also where the passage counts as rare, as it does in a large table."""
+    monkeypatch.setattr(near_copies, "_busy_slots", lambda sketched: np.zeros(near_copies.SLOTS, np.int64))
+    passage, base = prose(30), prose(100)
+    rows = [(i, " ".join(prose(60) + passage + prose(60))) for i in range(60)]
+    rows += [(100 + i, " ".join(edited(base, 2))) for i in range(40)]
+    sketched = near_copies.sketches(documents(rows), 4)
+    pairs = near_copies._likely_pairs(near_copies._rare_values(sketched), 80).collect()
+    assert {i for r in pairs for i in (r.vid_a, r.vid_b)} == set(range(100, 140))
+
+
+def test_marks_tell_how_alike_sets_are():
+    make = np.random.default_rng(4)
+    differ = []
+    for _ in range(300):
+        values = make.integers(0, 1 << 64, 100, dtype=np.uint64)  # the first and the last 90: 80 of 100 in common
+        marks = near_copies._marks(np.concatenate([values[:90], values[10:], make.permutation(values)[:9]]), np.array([0, 90, 180, 189]))
+        assert near_copies._alike(marks[:, :1], marks[:, 1:]).tolist() == [True, False]
+        differ.append(np.unpackbits((marks[:, 0] ^ marks[:, 1]).view(np.uint8)).sum())
+    assert abs(np.mean(differ) - near_copies.MARKS / 10) < 1
+
+
 def test_near_copies_of_nothing_and_of_repeated_rows(documents):
     assert near_copies.near_copies(documents([])).count() == 0
     text = " ".join(prose(30))

@@ -1,8 +1,10 @@
 """Near-duplicate documents from bottom-k sketches of one hash function.
 
 A document is the set of its distinct word shingles, and its sketch the k smallest hashes in the
-set. Lists of the documents that retain a value bring likely pairs together; the sketch of a pair's
-union estimates how alike they are; groups of likely pairs are then compared on their full sets.
+set. Lists of the documents that retain a value bring likely pairs together. One bit each of the least
+values under MARKS other hash functions travels with the lists (b-bit minwise hashing, Li and König,
+WWW 2010) and drops most pairs there; the sketch of a pair's union estimates how alike the others are;
+groups of likely pairs are then compared on their full sets.
 Equal sets are compared once, and groups of any size without writing out their pairs.
 """
 
@@ -26,33 +28,76 @@ SHARED = 0.53
 of about one in ten million."""
 ESTIMATE = 0.55
 """Pairs with a lower estimate are dropped: five standard errors below 80 %."""
+MARKS = 128
+UNLIKE = 32
+"""Pairs whose marks differ in more bits are dropped: at 80 % similarity 13 do on average, and more than
+32 with a chance of less than one in a million."""
 LIST = 32
-"""Longer lists join their members to the first instead of making all pairs; the comparison on full
-sets then covers every pair of the group."""
+"""Longer lists join the members of each group that marks connect to its first, instead of making all
+pairs; the comparison on full sets then covers every pair of the group."""
+LONG = 4096
+"""Lists longer than this join all members to the first."""
 SLOTS = 1 << 20
 BLOCK = 1 << 22
 """Groups with more shingles than this are compared block by block, in tasks of their own."""
 
 
+_FACTORS = np.random.default_rng(11).integers(1, 1 << 63, MARKS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def _sets(part: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
-    values, at = shingles(words(part.column("text")), length)
+    return _split(*shingles(words(part.column("text")), length))
+
+
+def _split(values: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     values = values.view(np.int64)
     return (np.unique(values[a:b]) for a, b in zip(at, at[1:], strict=False))
 
 
+def _marks(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Two rows of 64 bits for each set: a bit of its least value under each of MARKS hash functions."""
+    marks = np.zeros((MARKS // 64, len(at) - 1), np.uint64)
+    filled = np.flatnonzero(np.diff(at))
+    if len(filled):
+        for i, factor in enumerate(_FACTORS):
+            least = np.minimum.reduceat(values * factor, at[filled])
+            marks[i // 64, filled] |= (least >> np.uint64(24) & np.uint64(1)) << np.uint64(i % 64)
+    return marks.view(np.int64)
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=0, dtype=np.int64) <= UNLIKE  # of a negative number it counts other bits
+
+
+def _firsts(marks: np.ndarray) -> np.ndarray:
+    """For each member of a list the first one that alike marks lead to."""
+    first, left = np.arange(marks.shape[1]), np.arange(marks.shape[1])
+    while len(left):
+        start, queue, left = left[0], [left[0]], left[1:]
+        while queue and len(left):
+            near = _alike(marks[:, left], marks[:, [queue.pop()]])
+            if near.any():
+                first[left[near]] = start
+                queue += left[near].tolist()
+                left = left[~near]
+    return first
+
+
 def sketches(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``digest`` of the whole set and ``sketch``."""
+    """``doc_id``, ``n_shingles``, ``digest`` of the whole set, ``sketch`` and marks."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch):
-                sets = list(_sets(part, length))
+                values, at = shingles(words(part.column("text")), length)
+                sets = list(_split(values, at))
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "sketch"])
+                    pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64())), *map(pa.array, _marks(values, at))],
+                    ["doc_id", "n_shingles", "digest", "sketch", "marks_a", "marks_b"])
 
     return map_batches(docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string")), sketched,
-                       "doc_id long, n_shingles long, digest binary, sketch array<long>")
+                       "doc_id long, n_shingles long, digest binary, sketch array<long>, marks_a long, marks_b long")
 
 
 def _busy_slots(sketched: DataFrame) -> np.ndarray:
@@ -81,17 +126,17 @@ def _rare_values(sketched: DataFrame) -> DataFrame:
             place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
             keep = order[place < np.repeat(size - np.ceil(SHARED * size).astype(np.int64) + 1, size)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(values[keep]), *(batch.column(c).take(pa.array(row[keep])) for c in ("n_shingles", "doc_id"))],
-                ["value", "n_shingles", "doc_id"])
+                pa.array(values[keep]), *(batch.column(c).take(pa.array(row[keep])) for c in carried)], ["value", *carried])
 
-    return map_batches(sketched.select("doc_id", "n_shingles", "sketch"), chosen, "value long, n_shingles long, doc_id long")
+    carried = ["n_shingles", "doc_id", "marks_a", "marks_b"]
+    return map_batches(sketched.select("sketch", *carried), chosen, ", ".join(f"{c} long" for c in ["value", *carried]))
 
 
 def _likely_pairs(listed: DataFrame, similar: int) -> DataFrame:
-    """Pairs ``vid_a``, ``vid_b`` from each value's list; ``long`` marks those that join the members
-    of a long list to its first."""
+    """Pairs ``vid_a``, ``vid_b`` with alike marks from each value's list; ``long`` names those that join
+    members of a long list to a first one."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((3, 0), np.int64)
+        kept = np.empty((5, 0), np.int64)
         head: tuple[int, int] | None = None  # value and first member of a long list that may go on
         for batch in _and_end(batches):
             rows = np.concatenate([kept, np.stack([c.to_numpy() for c in batch.columns])], axis=1) if batch else kept
@@ -100,23 +145,28 @@ def _likely_pairs(listed: DataFrame, similar: int) -> DataFrame:
                 more = int(np.searchsorted(rows[0] != head[0], True)) if len(rows[0]) else 0
                 found.append((np.full(more, head[1]), rows[2, :more], np.ones(more, bool)))
                 head, rows = (head if more == rows.shape[1] else None), rows[:, more:]
-            value, size, doc = rows
+            value, size, doc, marks = *rows[:3], rows[3:]
             first = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.empty(0, np.int64)
             length = np.diff(np.append(first, len(value)))
             if batch and len(first):  # the last list may go on in the next batch
-                if length[-1] > LIST:
+                if length[-1] > LONG:
                     head = int(value[-1]), int(doc[first[-1]])
                     kept = rows[:, :0]
                 else:
                     kept = rows[:, first[-1] :]
-                    value, size, doc = (x[: first[-1]] for x in rows)
+                    value, size, doc, marks = *rows[:3, : first[-1]], rows[3:, : first[-1]]
                     first, length = first[:-1], length[:-1]
             else:
                 kept = rows[:, :0]
             long = np.repeat(length > LIST, length)
-            found.append((np.repeat(doc[first], length)[long], doc[long], long[long]))
+            start = np.repeat(first, length)
+            for at, members in zip(first.tolist(), length.tolist(), strict=True):
+                if LIST < members <= LONG:
+                    start[at : at + members] = at + _firsts(marks[:, at : at + members])
+            found.append((doc[start[long]], doc[long], long[long]))
             for step in range(1, min(LIST, len(value))):
                 pair = ~long[:-step] & (value[:-step] == value[step:]) & (100 * size[:-step] >= similar * size[step:])
+                pair[pair] = _alike(marks[:, :-step][:, pair], marks[:, step:][:, pair])
                 found.append((doc[:-step][pair], doc[step:][pair], long[:-step][pair]))
             a, b, mark = (np.concatenate(x) for x in zip(*found, strict=True))
             other = a != b
@@ -234,7 +284,7 @@ def near_copies(docs: DataFrame, length: int = 5, similar: int = 80) -> DataFram
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     classes = written(classes, "equal-sets")
     firsts = written(sketched.join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-                     .select("doc_id", "n_shingles", "sketch"), "distinct-sets")
+                     .select("doc_id", "n_shingles", "sketch", "marks_a", "marks_b"), "distinct-sets")
     likely = written(_likely_pairs(_rare_values(firsts), similar), "likely-pairs")
     groups = written(connected(written(_estimated(likely, firsts), "alike-pairs"))
                      .select(F.col("vid").alias("doc_id"), F.col("label").alias("group"))
