@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.session import fresh_work_dir, ship_package
+from threatlens.session import ship_package, written
+
+__all__ = ["FILTER_BITS", "key_filter", "map_batches", "may_hold", "read_file", "written"]
 
 FILTER_BITS = 1 << 26
 """Size of a key filter: 8 MB, whatever the number of keys."""
@@ -33,16 +35,6 @@ def read_file(path: str) -> bytes:
         return file.read()
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared work folder and read it back.
-
-    Later steps then start from files that every executor sees, not from lineage.
-    """
-    path = fresh_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndarray:
     """A bit for every key (a long of evenly spread bits), set modulo ``bits``.
 
