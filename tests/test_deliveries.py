@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from compare import spark_rows
+from threatlens.operators import deliveries
 from threatlens.plans import archive as plans
 from threatlens.sources import archive as AR
 from threatlens.sources import files
@@ -58,6 +59,22 @@ def test_store_keeps_both_tables_and_repeats_change_nothing(spark, folder, tmp_p
     assert [spark_rows(t) for t in tables()] == before
 
 
+def test_only_messages_delivered_again_are_merged(spark, monkeypatch):
+    """Other stored messages go on as they are; with too many to broadcast, all are merged alike."""
+    columns = "channel string, channel_id long, channel_title string, message_id long, sender_id long, ts timestamp, text string, fetched_at timestamp, edit_ts timestamp"
+    at = [dt.datetime(2025, 1, day) for day in (1, 2, 3)]
+    stored = spark.createDataFrame([("a", 1, "A", i, 7, at[0], f"text {i}", at[1], None) for i in range(50)], columns)
+    delivery = spark.createDataFrame([("a", 1, "A", i, 7, at[0], "new text", at[2], None) for i in (3, 60)], columns)
+    cursor = spark.createDataFrame([("a", at[0])], "channel string, last_ts timestamp")
+    sizes, merged = [], deliveries._merged
+    monkeypatch.setattr(deliveries, "_merged", lambda old, *rest: (sizes.append(old.count()), merged(old, *rest))[1])
+    found = deliveries.merge_delivery(stored, cursor, delivery)
+    assert sizes == [1]
+    assert {(r.message_id, r.outcome, r.late) for r in found.where("outcome is not null").collect()} == {(3, "edited", False), (60, "added", True)}
+    monkeypatch.setattr(deliveries, "AGAIN_LIMIT", 0)
+    assert spark_rows(deliveries.merge_delivery(stored, cursor, delivery)) == spark_rows(found) and found.count() == 51
+
+
 def test_broken_run_leaves_no_trace(spark, tmp_path):
     root = str(tmp_path / "store")
     files.commit_tables({"messages": spark.range(1), "cursor": spark.range(1)}, root)
