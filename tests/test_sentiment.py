@@ -109,3 +109,11 @@ def test_custom_scorer(spark):
     df = spark.createDataFrame([(1, "abcd"), (2, None), (3, "")], "id int, text string")
     got = {r["id"]: (r["neg"], r["neu"], r["pos"], r["compound"]) for r in score_with(df, length_scorer).collect()}
     assert got == {1: (0.0, 1.0, 0.0, round(4 / 104, 4)), 2: (0.0, 0.0, 0.0, 0.0), 3: (0.0, 1.0, 0.0, 0.0)}
+
+
+def test_lookup_of_a_small_lexicon(spark):
+    words = spark.createDataFrame([("bad",), ("good",), ("door",)], "word string")
+    for pairs in ([("bad", -2.5), ("good", 1.9)], []):
+        lookup = S.lexicon_lookup(pairs)
+        found = words.select("word", lookup(F.lit(0), F.col("word")).alias("valence")).collect()
+        assert {r.word: r.valence for r in found} == {"bad": None, "good": None, "door": None} | dict(pairs)

@@ -78,9 +78,7 @@ def enriched_message_stream(stream: DataFrame, keywords: Sequence[str],
     """
     kept = M.filter_keywords(M.drop_empty_messages(first_arrivals(stream)), keywords)
     projected = M.project_messages(kept)
-    lmap = sentiment.lexicon_map(sorted(lexicon_pairs))
-    scored = sentiment.add_scores(projected, "message",
-                                  lambda i, w: F.try_element_at(lmap, w), "sentiment")
+    scored = sentiment.add_scores(projected, "message", sentiment.lexicon_lookup(sorted(lexicon_pairs)), "sentiment")
     return scored.select(
         "channel", "message_id", "sender_id", "date", "message", "channel_name",
         iocs.url_origins("message").alias("urls"), iocs.valid_ips("message").alias("ips"),
