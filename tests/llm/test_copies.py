@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from threatlens import keys
 from threatlens.llm import decontamination, near_copies, passages, vectors
 
 PICK = random.Random(5)
@@ -41,6 +43,25 @@ def expected_groups(rows, length):
     return {i: (len(sets[i]), label[i]) for i in sets}
 
 
+def test_only_values_of_several_sketches_are_listed(documents, monkeypatch):
+    listed, pairs = [], near_copies._likely_pairs
+    monkeypatch.setattr(near_copies, "_likely_pairs", lambda rows, similar: (listed.append(rows.count()), pairs(rows, similar))[1])
+    rows = [(i, " ".join(prose(120))) for i in range(100)]
+    rows.append((100, rows[0][1] + " more"))
+    found = near_copies.near_copies(documents(rows)).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(100, 0)]
+    assert listed[0] < 100  # of 3,000
+
+
+def test_key_filter_has_room_for_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(keys, "FILTER_BITS", 1 << 15)
+    rows = spark.range(60_000).selectExpr("xxhash64(if(id < 40000, id div 2, id)) key")
+    table = keys.recurring(rows, F.col("key"))
+    twice, once = (np.array([r.key for r in rows.groupBy("key").count().where(f"count = {n}").collect()]) for n in (2, 1))
+    assert keys.may_hold(table, twice).all()
+    assert keys.may_hold(table, once).mean() < 0.15
+
+
 def test_near_copies_equal_brute_force(documents):
     base = prose(150)
     rows = [(i, " ".join(edited(base, i % 7))) for i in range(60)]  # more than one long list

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.groups import connected
-from threatlens.llm.storage import key_filter, map_batches, may_hold, written
+from threatlens.llm.storage import key_filter, map_batches, may_hold, recurring, written
 from threatlens.llm.words import chunks, shingles, words
 
 SKETCH = 64
@@ -132,6 +132,17 @@ def _rare_values(sketched: DataFrame) -> DataFrame:
     return map_batches(sketched.select("sketch", *carried), chosen, ", ".join(f"{c} long" for c in ["value", *carried]))
 
 
+def _held(rows: DataFrame, table: np.ndarray, key: Column) -> DataFrame:
+    """Rows whose ``key`` the key filter ``table`` may hold."""
+    sent = rows.sparkSession.sparkContext.broadcast(table)
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(sent.value, batch.column("key").to_numpy()))).drop_columns(["key"])
+
+    return map_batches(rows.withColumn("key", key), held, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
+
+
 def _likely_pairs(listed: DataFrame, similar: int) -> DataFrame:
     """Pairs ``vid_a``, ``vid_b`` with alike marks from each value's list; ``long`` names those that join
     members of a long list to a first one."""
@@ -283,9 +294,11 @@ def near_copies(docs: DataFrame, length: int = 5, similar: int = 80) -> DataFram
     sketched = written(sketches(docs, length), "sketches")
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     classes = written(classes, "equal-sets")
-    firsts = written(sketched.join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-                     .select("doc_id", "n_shingles", "sketch", "marks_a", "marks_b"), "distinct-sets")
-    likely = written(_likely_pairs(_rare_values(firsts), similar), "likely-pairs")
+    # Few others pass this filter. They are equal to a first one, and so end in its group.
+    firsts = _held(sketched, key_filter(classes, F.xxhash64("digest", "first")), F.xxhash64("digest", "doc_id")).drop("digest")
+    values = _rare_values(firsts)
+    # Most values are in one sketch only and bring no pair together.
+    likely = written(_likely_pairs(_held(values, recurring(values, F.col("value")), F.col("value")), similar), "likely-pairs")
     groups = written(connected(written(_estimated(likely, firsts), "alike-pairs"))
                      .select(F.col("vid").alias("doc_id"), F.col("label").alias("group"))
                      .join(firsts.select("doc_id", "n_shingles"), "doc_id"), "groups")

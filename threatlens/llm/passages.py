@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threatlens.llm.storage import key_filter, map_batches, may_hold, written
+from threatlens.llm.storage import key_filter, map_batches, may_hold, recurring, written
 from threatlens.llm.words import chunks, mix, words
 
 PICKED = (0, 1, 2, 4, 7)
@@ -336,11 +336,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     or more of the passage on its own; such passages that touch are one. The first document that has a passage gets no row for it. Ids are
     whole numbers; rows without an id or with a short, empty or null text have no passages.
     """
-    first = seeds(docs).groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
+    # Most seeds occur once; only those that recur are shuffled and stored with their places.
+    repeated = written(seeds(docs, recurring(seeds(docs), F.col("seed"))), "seeds")
+    first = repeated.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
     # Written, so that the join has a plain shuffle on either side and Spark can split a common seed's.
     origin = written(first.where(F.col("first.doc_id") < F.col("last"))
                      .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.at").alias("source_at")), "first-places")
-    repeated = written(seeds(docs, key_filter(origin, F.col("seed"))), "seeds")
     shared = repeated.join(origin, "seed").where(F.col("doc_id") > F.col("source_id"))
     direct = _found(shared.select("doc_id", "source_id", "at", "source_at"), docs)
     parts = direct.unionByName(_found(_further(repeated, shared, direct), docs))

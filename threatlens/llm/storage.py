@@ -1,20 +1,16 @@
-"""Intermediate tables in the shared work folder, and fixed-size summaries of large key sets."""
+"""What the steps share: intermediate tables, key filters, and functions on Arrow batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from threatlens.keys import FILTER_BITS, key_filter, may_hold, recurring
 from threatlens.session import ship_package, written
 
-__all__ = ["FILTER_BITS", "key_filter", "map_batches", "may_hold", "read_file", "written"]
-
-FILTER_BITS = 1 << 26
-"""Size of a key filter: 8 MB, whatever the number of keys."""
+__all__ = ["FILTER_BITS", "key_filter", "map_batches", "may_hold", "read_file", "recurring", "written"]
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
@@ -33,26 +29,3 @@ def read_file(path: str) -> bytes:
     """A small file that the driver sees; its content is then sent to the executors."""
     with open(path, "rb") as file:
         return file.read()
-
-
-def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bit for every key (a long of evenly spread bits), set modulo ``bits``.
-
-    The filter never misses a key. Other values pass with a chance that grows with the number of
-    keys, so it only spares work: whoever uses it joins with the keys afterwards.
-    """
-    slot = F.pmod(key, F.lit(bits)).cast("long") + 1  # Spark's bitmaps count from 1
-    rows = (keys.select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    table = np.zeros(bits // 8, np.uint8)
-    for row in rows:  # at most bits / 32,768 rows of 4 KB
-        start = (row["bucket"] - 1) * 4096
-        table[start : start + 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)
-    return table
-
-
-def may_hold(table: np.ndarray, keys: np.ndarray, bits: int = FILTER_BITS) -> np.ndarray:
-    """Which of the keys may be among those the filter was made from."""
-    slot = np.mod(keys.astype(np.int64), bits)
-    return (table[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
