@@ -60,8 +60,8 @@ def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) ->
     summary_path = files.write_json_document(summary, f"{out_dir}/summary")
     timeline_path = f"{out_dir}/timeline"
     A.daily_threat_timeline(analysed).write.parquet(timeline_path)
-    docs = prepared.select("batch_file", "row_no", "clean_text")
     keys = ["batch_file", "row_no"]
+    docs = prepared.select(*keys, "clean_text").repartition(*keys).transform(keep)
     vectors = C.tfidf_vectors(docs, keys).transform(keep)
     groups = C.vector_groups(docs, vectors, keys).transform(keep)
     labels = C.cluster_labels(groups, C.exact_vector_pairs(vectors, groups, keys), keys)
