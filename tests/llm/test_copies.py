@@ -53,6 +53,14 @@ def test_only_values_of_several_sketches_are_listed(documents, monkeypatch):
     assert listed[0] < 100  # of 3,000
 
 
+def test_each_task_has_one_python_process(documents, monkeypatch):
+    plans, pairs = [], near_copies._likely_pairs
+    monkeypatch.setattr(near_copies, "_likely_pairs", lambda rows, similar: (
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), pairs(rows, similar))[1])
+    near_copies.near_copies(documents([(i, " ".join(prose(60))) for i in range(20)]))
+    assert plans[0].count("MapInArrow") == 1
+
+
 def test_key_filter_has_room_for_its_keys(spark, monkeypatch):
     monkeypatch.setattr(keys, "FILTER_BITS", 1 << 15)
     rows = spark.range(60_000).selectExpr("xxhash64(if(id < 40000, id div 2, id)) key")

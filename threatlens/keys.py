@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threatlens.session import written
+from threatlens.session import one_use, written
 
 FILTER_BITS = 1 << 26
 """Usual size of a key filter: 8 MB, whatever the number of keys."""
@@ -20,9 +20,11 @@ def key_filter(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> np.ndar
     keys, so it only spares work: whoever uses it joins with the keys afterwards.
     """
     slot = F.pmod(key, F.lit(bits)).cast("long") + 1  # Spark's bitmaps count from 1
-    rows = (keys.select(slot.alias("slot"))
-            .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    buckets = (keys.select(slot.alias("slot"))
+               .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")))
+    with one_use(keys.sparkSession):
+        rows = buckets.collect()
     table = np.zeros(bits // 8, np.uint8)
     for row in rows:  # at most bits / 32,768 rows of 4 KB
         start = (row["bucket"] - 1) * 4096

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threatlens.llm.groups import connected
 from threatlens.llm.storage import key_filter, map_batches, may_hold, recurring, written
 from threatlens.llm.words import chunks, shingles, words
+from threatlens.session import one_use
 
 SKETCH = 64
 SHARED = 0.53
@@ -106,41 +108,61 @@ def _busy_slots(sketched: DataFrame) -> np.ndarray:
     Values are ordered by this table, so it need not be exact: it only moves common ones back.
     """
     slots = sketched.select(F.explode("sketch").alias("value")).groupBy(F.pmod("value", F.lit(SLOTS)).alias("slot")).count()
-    usual = sketched.agg(F.coalesce(F.sum(F.size("sketch")), F.lit(0))).first()[0] / SLOTS
     table = np.zeros(SLOTS, np.int64)
-    rows = slots.where(F.col("count") > LIST + 2 * usual).toPandas()
+    with one_use(sketched.sparkSession):
+        usual = sketched.agg(F.coalesce(F.sum(F.size("sketch")), F.lit(0))).first()[0] / SLOTS
+        rows = slots.where(F.col("count") > LIST + 2 * usual).toPandas()
     table[rows["slot"].to_numpy(np.int64)] = rows["count"]
     return table
 
 
-def _rare_values(sketched: DataFrame) -> DataFrame:
-    """The rarest values of each sketch, as many as two alike documents need to share one."""
-    busy = sketched.sparkSession.sparkContext.broadcast(_busy_slots(sketched))
+Filter = tuple[Broadcast, Column]
+"""A key filter and the key that it is asked for."""
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size = batch.column("sketch").value_lengths().to_numpy().astype(np.int64)
-            values = batch.column("sketch").flatten().to_numpy()
-            row = np.repeat(np.arange(len(size)), size)
-            order = np.lexsort((values, busy.value[np.mod(values, SLOTS)], row))
-            place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-            keep = order[place < np.repeat(size - np.ceil(SHARED * size).astype(np.int64) + 1, size)]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(values[keep]), *(batch.column(c).take(pa.array(row[keep])) for c in carried)], ["value", *carried])
 
+def _rare_values(sketched: DataFrame, first: Filter | None = None, shared: bool = False) -> DataFrame:
+    """The rarest values of each sketch, as many as two alike documents need to share one.
+
+    With ``first``, of the sketches whose key it may hold; with ``shared``, only values that several have.
+    All in one function, as each of several in a row would have a Python process of its own in every task.
+    """
+    context = sketched.sparkSession.sparkContext
+    busy = context.broadcast(_busy_slots(_held(sketched, first) if first else sketched))
+    held, key = first or (None, F.lit(0))
     carried = ["n_shingles", "doc_id", "marks_a", "marks_b"]
-    return map_batches(sketched.select("sketch", *carried), chosen, ", ".join(f"{c} long" for c in ["value", *carried]))
+
+    def values_in(wanted: Broadcast | None) -> DataFrame:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if held is not None:
+                    batch = batch.filter(pa.array(may_hold(held.value, batch.column("key").to_numpy())))
+                size = batch.column("sketch").value_lengths().to_numpy().astype(np.int64)
+                values = batch.column("sketch").flatten().to_numpy()
+                row = np.repeat(np.arange(len(size)), size)
+                order = np.lexsort((values, busy.value[np.mod(values, SLOTS)], row))
+                place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+                keep = order[place < np.repeat(size - np.ceil(SHARED * size).astype(np.int64) + 1, size)]
+                if wanted is not None:
+                    keep = keep[may_hold(wanted.value, values[keep])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(values[keep]), *(batch.column(c).take(pa.array(row[keep])) for c in carried)], ["value", *carried])
+
+        return map_batches(sketched.select("sketch", *carried, key.alias("key")), chosen, ", ".join(f"{c} long" for c in ["value", *carried]))
+
+    return values_in(context.broadcast(recurring(values_in(None), F.col("value"))) if shared else None)
 
 
-def _held(rows: DataFrame, table: np.ndarray, key: Column) -> DataFrame:
-    """Rows whose ``key`` the key filter ``table`` may hold."""
-    sent = rows.sparkSession.sparkContext.broadcast(table)
+def _held(rows: DataFrame, *filters: Filter) -> DataFrame:
+    """Rows whose keys all of the key filters may hold."""
+    tables, columns = zip(*filters, strict=True)
+    keys = [f"key_{i}" for i in range(len(filters))]
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(sent.value, batch.column("key").to_numpy()))).drop_columns(["key"])
+            found = [may_hold(table.value, batch.column(key).to_numpy()) for table, key in zip(tables, keys, strict=True)]
+            yield batch.filter(pa.array(np.logical_and.reduce(found))).drop_columns(keys)
 
-    return map_batches(rows.withColumn("key", key), held, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
+    return map_batches(rows.withColumns(dict(zip(keys, columns, strict=True))), held, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
 
 
 def _likely_pairs(listed: DataFrame, similar: int) -> DataFrame:
@@ -193,9 +215,12 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _estimated(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+def _estimated(pairs: DataFrame, sketched: DataFrame, first: Filter) -> DataFrame:
     """Pairs whose union's sketch shows them alike enough; those of long lists stay as they are."""
-    of = sketched.select("doc_id", "sketch")
+    paired = pairs.where("not long").select(F.explode(F.array("vid_a", "vid_b")).alias("vid"))
+    in_pairs = pairs.sparkSession.sparkContext.broadcast(key_filter(paired, F.xxhash64("vid")))
+    # Few documents are in a pair; only their sketches are shuffled.
+    of = _held(sketched.select("doc_id", "sketch", "digest"), first, (in_pairs, F.xxhash64("doc_id"))).drop("digest")
     both = (pairs.where("not long").join(of.toDF("vid_a", "a"), "vid_a").join(of.toDF("vid_b", "b"), "vid_b"))
     union = F.slice(F.array_sort(F.array_union("a", "b")), 1, SKETCH)
     alike = F.size(F.array_intersect(union, F.array_intersect("a", "b"))) / F.size(union)
@@ -295,13 +320,13 @@ def near_copies(docs: DataFrame, length: int = 5, similar: int = 80) -> DataFram
     classes = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     classes = written(classes, "equal-sets")
     # Few others pass this filter. They are equal to a first one, and so end in its group.
-    firsts = _held(sketched, key_filter(classes, F.xxhash64("digest", "first")), F.xxhash64("digest", "doc_id")).drop("digest")
-    values = _rare_values(firsts)
+    table = docs.sparkSession.sparkContext.broadcast(key_filter(classes, F.xxhash64("digest", "first")))
+    first = table, F.xxhash64("digest", "doc_id")
     # Most values are in one sketch only and bring no pair together.
-    likely = written(_likely_pairs(_held(values, recurring(values, F.col("value")), F.col("value")), similar), "likely-pairs")
-    groups = written(connected(written(_estimated(likely, firsts), "alike-pairs"))
+    likely = written(_likely_pairs(_rare_values(sketched, first, shared=True), similar), "likely-pairs")
+    groups = written(connected(written(_estimated(likely, sketched, first), "alike-pairs"))
                      .select(F.col("vid").alias("doc_id"), F.col("label").alias("group"))
-                     .join(firsts.select("doc_id", "n_shingles"), "doc_id"), "groups")
+                     .join(_held(sketched.select("doc_id", "n_shingles", "digest"), first).drop("digest"), "doc_id"), "groups")
     found = connected(written(_linked(docs, groups, length, similar), "links"))
     named = classes.join(found.toDF("first", "label"), "first", "left").select("digest", F.coalesce("label", "first").alias("component"))
     component = F.least(F.min(F.coalesce("component", "doc_id")), F.col("doc_id"))
