@@ -15,10 +15,7 @@ KEY = ["batch_file", "row_no"]
 
 
 def _prepared(spark: SparkSession, folder: str):
-    docs = C.documents(read_table(spark, folder, "scraped_batches")).transform(keep)
-    vectors = C.tfidf_vectors(docs, KEY).transform(keep)
-    groups = C.vector_groups(docs, vectors, KEY).transform(keep)
-    return docs, vectors, groups
+    return C.stored_vectors(C.documents(read_table(spark, folder, "scraped_batches")), KEY)
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,19 +24,19 @@ def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_message_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    _, vectors, groups = _prepared(spark, folder)
+    vectors, groups = _prepared(spark, folder)
     pairs = C.exact_vector_pairs(vectors, groups, KEY)
     return C.document_pairs(groups, pairs, KEY)
 
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    _, vectors, groups = _prepared(spark, folder)
+    vectors, groups = _prepared(spark, folder)
     pairs = C.lsh_vector_pairs(vectors, groups)
     return C.document_pairs(groups, pairs, KEY)
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
-    _, vectors, groups = _prepared(spark, folder)
+    vectors, groups = _prepared(spark, folder)
     pairs = C.exact_vector_pairs(vectors, groups, KEY)
     return C.cluster_labels(groups, pairs, KEY)
 
@@ -56,7 +53,7 @@ def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_topics(spark: SparkSession, folder: str) -> DataFrame:
-    _, vectors, groups = _prepared(spark, folder)
+    vectors, groups = _prepared(spark, folder)
     labels = C.cluster_labels(groups, C.exact_vector_pairs(vectors, groups, KEY), KEY)
     return C.cluster_topics(labels, vectors, KEY)
 

@@ -61,9 +61,7 @@ def analyze(batches: DataFrame, lexicon: DataFrame, out_dir: str, as_of: str) ->
     timeline_path = f"{out_dir}/timeline"
     A.daily_threat_timeline(analysed).write.parquet(timeline_path)
     keys = ["batch_file", "row_no"]
-    docs = prepared.select(*keys, "clean_text").repartition(*keys).transform(keep)
-    vectors = C.tfidf_vectors(docs, keys).transform(keep)
-    groups = C.vector_groups(docs, vectors, keys).transform(keep)
+    vectors, groups = C.stored_vectors(prepared, keys)
     labels = C.cluster_labels(groups, C.exact_vector_pairs(vectors, groups, keys), keys)
     result = prepared.join(labels, keys).select(
         *keys, "ts", "channel_name", "compound", "threat_level", "cluster",
